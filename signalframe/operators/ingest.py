@@ -87,14 +87,15 @@ def parse_recordings(files: DataFrame, max_lines: int | None = tx.FILE_CAP) -> D
     )
 
 
-def explode_samples(parsed: DataFrame, with_rank: bool = False) -> DataFrame:
+def explode_samples(parsed: DataFrame, with_rank: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per valid sample: ``path, split, row_idx, age, channels``.
 
     With ``with_rank`` a ``valid_rank`` column (0-based rank among the file's
-    valid lines) is added; it is what exact per-label caps count.
+    valid lines) is added; it is what exact per-label caps count. ``carry``
+    names file-level columns copied onto every sample.
     """
     rows = parsed.where(F.col("age").isNotNull()).select(
-        "path", "split", "age", F.posexplode("valid").alias("valid_rank", "s")
+        "path", "split", "age", *carry, F.posexplode("valid").alias("valid_rank", "s")
     )
     cols = [
         "path",
@@ -105,7 +106,7 @@ def explode_samples(parsed: DataFrame, with_rank: bool = False) -> DataFrame:
     ]
     if with_rank:
         cols.append(F.col("valid_rank").cast("int").alias("valid_rank"))
-    return rows.select(*cols)
+    return rows.select(*cols, *carry)
 
 
 def ingest(files: DataFrame, max_lines: int | None = tx.FILE_CAP) -> DataFrame:
