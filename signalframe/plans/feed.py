@@ -182,14 +182,26 @@ FEED_SESSION_PROGRESS_SQL = (
 FROM v GROUP BY recording_id"""
 )
 
-FEED_SAMPLES_SQL = (
+# DuckDB: labelled feed samples as a CTE named ``fs``.
+FEED_SAMPLES_CTE = (
+    FEED_FIRST_COPIES_SQL
+    + """, ages AS (SELECT recording_id, max(hdr_age) AS age FROM v GROUP BY recording_id),
+fs AS (SELECT v.recording_id, v.seq - 3 AS row_idx, v.sampled_at, a.age,
+              CAST(string_split_regex(trim(regexp_replace(v.line, ',+\\z', '')), ' *, *') AS DOUBLE[])[1:24] AS channels
+       FROM v JOIN ages a ON a.recording_id = v.recording_id
+       WHERE v.seq >= 3 AND v.ok AND a.age IS NOT NULL)
+"""
+)
+
+FEED_SAMPLES_SQL = "WITH " + FEED_SAMPLES_CTE + "SELECT * FROM fs"
+
+FEED_WINDOW_CHANNEL_MEANS_SQL = (
     "WITH "
-    + FEED_FIRST_COPIES_SQL
-    + """, ages AS (SELECT recording_id, max(hdr_age) AS age FROM v GROUP BY recording_id)
-SELECT v.recording_id, v.seq - 3 AS row_idx, v.sampled_at, a.age,
-       CAST(string_split_regex(trim(regexp_replace(v.line, ',+\\z', '')), ' *, *') AS DOUBLE[])[1:24] AS channels
-FROM v JOIN ages a ON a.recording_id = v.recording_id
-WHERE v.seq >= 3 AND v.ok AND a.age IS NOT NULL"""
+    + FEED_SAMPLES_CTE
+    + """, u AS (SELECT recording_id, date_trunc('minute', sampled_at) AS window_start,
+                  CAST(unnest(range(1, 25)) AS INTEGER) AS ch, unnest(channels) AS x FROM fs),
+g AS (SELECT recording_id, window_start, ch, avg(x) AS m, count(*) AS n FROM u GROUP BY recording_id, window_start, ch)
+SELECT recording_id, window_start, max(n) AS n, list(m ORDER BY ch) AS means FROM g GROUP BY recording_id, window_start"""
 )
 
 

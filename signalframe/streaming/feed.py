@@ -210,3 +210,27 @@ def unified_samples(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("feed").alias("source"), F.col("recording_id").alias("recording"), "row_idx", "age", "channels"
     )
     return files.unionByName(live)
+
+
+# DuckDB statements of the final results, for tests.
+FEED_INGEST_STREAM_SQL = feed_reports.FEED_SAMPLES_SQL
+FEED_WINDOW_CHANNEL_MEANS_SQL = feed_reports.FEED_WINDOW_CHANNEL_MEANS_SQL
+
+
+def _unified_sql() -> str:
+    from signalframe.plans.ingest import CURRENT_FILES_SQL
+
+    return (
+        "WITH "
+        + CURRENT_FILES_SQL
+        + ", "
+        + feed_reports.FEED_SAMPLES_CTE
+        + r"""SELECT split AS source,
+       regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.csv$', '') AS recording,
+       CAST(row_idx AS BIGINT) AS row_idx, age, vals[1:24] AS channels FROM samples
+UNION ALL
+SELECT 'feed', recording_id, row_idx, age, channels FROM fs"""
+    )
+
+
+UNIFIED_SAMPLES_SQL = _unified_sql()
