@@ -2,9 +2,15 @@
 
 The work is per file: each current file is one row, its text is split into
 lines by JVM string functions, and each sample line becomes one row by
-``posexplode``. A file never leaves the task that holds it, so ingest has no
-shuffle beyond the one that picks the latest version of each path, and a file
-of 100,000 lines costs one task the same as it would cost a single machine.
+``posexplode``. Rows of a file stay in the task that holds the file, so
+ingest has no shuffle beyond the one that picks the latest version of each
+path; steps keyed by path afterwards (ranks within a file, per-file counts)
+reuse that partitioning without another exchange.
+
+Plan shape: the age is folded into the exploded array (a file without a
+parsable age explodes nothing) and the explode is ``posexplode_outer``;
+Catalyst would otherwise push filters below the generator and evaluate the
+text split twice per file.
 
 Rules (strict, not best-effort):
 
@@ -19,94 +25,83 @@ Rules (strict, not best-effort):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions import text as tx
 
 SAMPLE_COLUMNS = ("path", "split", "row_idx", "age", "channels")
-
-
-def with_lines(files: DataFrame) -> DataFrame:
-    """Add ``lines``: the normalized lines of ``content``."""
-    return files.withColumn("lines", tx.text_lines("content"))
+#: A sample "has an artifact" when some channel exceeds this in absolute value (µV).
+ARTIFACT_UV = 500.0
 
 
 def parse_recordings(files: DataFrame, max_lines: int | None = tx.FILE_CAP) -> DataFrame:
-    """One row per file with its header and its sample lines sorted into valid and rejected.
+    """One row per file: header facts and its sample lines.
 
-    Columns: ``path, split, modified_at, n_bytes, n_lines, n_sample_lines,
-    age, valid, rejected``. ``valid`` is ``array<struct<row_idx, line>>`` of
-    the valid sample lines in order (its position is the sample's rank among
-    the file's valid lines); ``rejected`` is ``array<struct<row_idx, line,
-    reason>>``. Files whose age does not parse have empty arrays.
+    Columns: ``path, split, modified_at, n_bytes, n_lines, n_body_lines,
+    n_sample_lines, age, body``. ``body`` holds the sample lines within the
+    cap, and is empty when the age does not parse.
     """
-    lines = tx.text_lines("content")
-    body = tx.sample_lines(F.col("lines"), max_lines)
-    numbered = F.transform(
-        body, lambda line, i: F.struct(i.cast("int").alias("row_idx"), line.alias("line"))
+    with_lines = files.select(
+        "path",
+        "split",
+        "modified_at",
+        tx.utf8_length("content").alias("n_bytes"),
+        tx.text_lines("content").alias("lines"),
     )
-    has_age = F.col("age").isNotNull()
-    valid = F.filter(F.col("numbered"), lambda s: tx.line_is_valid(s["line"]))
-    rejected = F.transform(
-        F.filter(F.col("numbered"), lambda s: ~tx.line_is_valid(s["line"])),
-        lambda s: F.struct(s["row_idx"], s["line"], tx.reject_reason(s["line"]).alias("reason")),
+    head = with_lines.select(
+        "path",
+        "split",
+        "modified_at",
+        "n_bytes",
+        "lines",
+        F.size("lines").cast("bigint").alias("n_lines"),
+        tx.header_age("lines").alias("age"),
     )
-    empty_valid = F.array().cast("array<struct<row_idx:int,line:string>>")
-    empty_rejected = F.array().cast("array<struct<row_idx:int,line:string,reason:string>>")
-    return (
-        files.select(
-            "path",
-            "split",
-            "modified_at",
-            tx.utf8_length("content").alias("n_bytes"),
-            lines.alias("lines"),
-        )
-        .select(
-            "path",
-            "split",
-            "modified_at",
-            "n_bytes",
-            F.size("lines").cast("bigint").alias("n_lines"),
-            F.greatest(F.size("lines") - tx.HEADER_LINES, F.lit(0)).cast("bigint").alias("n_body_lines"),
-            tx.header_age("lines").alias("age"),
-            numbered.alias("numbered"),
-        )
-        .select(
-            "path",
-            "split",
-            "modified_at",
-            "n_bytes",
-            "n_lines",
-            "n_body_lines",
-            F.size("numbered").cast("bigint").alias("n_sample_lines"),
-            "age",
-            F.when(has_age, valid).otherwise(empty_valid).alias("valid"),
-            F.when(has_age, rejected).otherwise(empty_rejected).alias("rejected"),
-        )
+    sample = tx.sample_lines(F.col("lines"), max_lines)
+    return head.select(
+        "path",
+        "split",
+        "modified_at",
+        "n_bytes",
+        "n_lines",
+        F.greatest(F.col("n_lines") - tx.HEADER_LINES, F.lit(0)).alias("n_body_lines"),
+        F.size(sample).cast("bigint").alias("n_sample_lines"),
+        "age",
+        F.when(F.col("age").isNotNull(), sample).otherwise(F.array().cast("array<string>")).alias("body"),
+    )
+
+
+def checked_lines(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per sample line of files with a parsable age, with ``ok`` (valid) set."""
+    rows = parsed.select("path", "split", "age", *carry, F.posexplode_outer("body").alias("row_idx", "line"))
+    return rows.where(F.col("line").isNotNull()).select(
+        "path",
+        "split",
+        F.col("row_idx").cast("int").alias("row_idx"),
+        "age",
+        *carry,
+        "line",
+        tx.line_is_valid("line").alias("ok"),
     )
 
 
 def explode_samples(parsed: DataFrame, with_rank: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per valid sample: ``path, split, row_idx, age, channels``.
+    """One row per valid sample: ``path, split, row_idx, age, channels`` (+ ``carry``).
 
     With ``with_rank`` a ``valid_rank`` column (0-based rank among the file's
-    valid lines) is added; it is what exact per-label caps count. ``carry``
-    names file-level columns copied onto every sample.
+    valid lines) is added; it is what exact per-label caps count. The rank is
+    a window over ``path``, which the latest-version shuffle already
+    partitioned, so it only sorts within tasks.
     """
-    rows = parsed.where(F.col("age").isNotNull()).select(
-        "path", "split", "age", *carry, F.posexplode("valid").alias("valid_rank", "s")
+    valid = checked_lines(parsed, carry).where(F.col("ok"))
+    out = valid.select(
+        "path", "split", "row_idx", "age", tx.line_channels("line").alias("channels"), *carry
     )
-    cols = [
-        "path",
-        "split",
-        F.col("s.row_idx").alias("row_idx"),
-        "age",
-        tx.line_channels(F.col("s.line")).alias("channels"),
-    ]
     if with_rank:
-        cols.append(F.col("valid_rank").cast("int").alias("valid_rank"))
-    return rows.select(*cols, *carry)
+        w = Window.partitionBy("path").orderBy("row_idx")
+        out = out.withColumn("valid_rank", (F.row_number().over(w) - 1).cast("int"))
+    return out
 
 
 def ingest(files: DataFrame, max_lines: int | None = tx.FILE_CAP) -> DataFrame:
@@ -144,12 +139,36 @@ def quarantine(parsed: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("line"),
         )
     )
-    line_rows = parsed.select("path", "split", F.explode("rejected").alias("r")).select(
-        "path", "split", F.col("r.row_idx").alias("row_idx"), F.col("r.reason").alias("reason"), F.col("r.line").alias("line")
+    line_rows = (
+        checked_lines(parsed)
+        .where(~F.col("ok"))
+        .select("path", "split", "row_idx", tx.reject_reason("line").alias("reason"), "line")
     )
     return file_rows.unionByName(line_rows)
 
 
+def file_counts(parsed: DataFrame) -> DataFrame:
+    """Per file: valid and rejected sample lines and valid samples with an artifact.
+
+    Every current file gets a row (zero counts when it has no lines). The
+    aggregation is keyed by path, as the data already is, so it needs no
+    exchange of the line rows.
+    """
+    big = F.exists(tx.line_channels("line"), lambda x: F.abs(x) > F.lit(ARTIFACT_UV))
+    per = checked_lines(parsed).groupBy("path").agg(
+        F.count(F.when(F.col("ok"), 1)).alias("n_valid"),
+        F.count(F.when(~F.col("ok"), 1)).alias("n_rejected"),
+        F.count(F.when(F.col("ok") & big, 1)).alias("n_artifact"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return parsed.join(per, "path", "left").select(
+        *parsed.columns,
+        F.coalesce("n_valid", zero).alias("n_valid"),
+        F.coalesce("n_rejected", zero).alias("n_rejected"),
+        F.coalesce("n_artifact", zero).alias("n_artifact"),
+    )
+
+
 def with_label(samples: DataFrame, offset: float = tx.AGE_OFFSET) -> DataFrame:
     """Add ``label = age - offset`` and ``valid_class`` (a whole number >= 0)."""
     label = F.col("age") - F.lit(offset)

@@ -10,6 +10,8 @@ summary.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,16 +99,26 @@ def stratified_sample(
     return samples.join(rates, label).where(draw < F.col("_p")).drop("_p")
 
 
+#: Target rows per partition of a staged training set.
+ROWS_PER_PARTITION = 10_000
+
+
 def stage_training(df: DataFrame, partitions: int | None = None, keys: tuple[str, ...] = ("path", "row_idx")) -> DataFrame:
     """Fix the partitioning and row order of a training set and cut its lineage.
 
     Hash-partitions on ``keys``, sorts within partitions and checkpoints to
     the shared folder. Fits that iterate over the set reread the checkpoint,
     not the files, and seeded estimators see the same rows in the same order
-    on every run.
+    on every run. Without ``partitions`` the count is sized from the rows
+    (about 10,000 per partition, at most the default parallelism), so the
+    gradient passes of iterative solvers spread over the cores without
+    paying for many near-empty tasks on every pass.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    staged = df.repartition(n, *keys).sortWithinPartitions(*keys)
+    if partitions is None:
+        n_rows = df.count()
+        cap = df.sparkSession.sparkContext.defaultParallelism
+        partitions = max(1, min(cap, math.ceil(n_rows / ROWS_PER_PARTITION)))
+    staged = df.repartition(partitions, *keys).sortWithinPartitions(*keys)
     return workspace.reliable_checkpoint(staged)
 
 

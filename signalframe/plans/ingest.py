@@ -158,13 +158,9 @@ RECORDING_ROW_CAP_SQL = (
 def channel_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of each valid sample line as doubles, with the field count."""
     parsed = ing.parse_recordings(tables.current_files(spark, data_dir))
-    rows = parsed.where(F.col("age").isNotNull()).select("path", F.explode("valid").alias("s"))
-    vals = tx.line_values(F.col("s.line"))
-    return rows.select(
-        "path",
-        F.col("s.row_idx").alias("row_idx"),
-        F.size(vals).alias("n_fields"),
-        vals.alias("values"),
+    vals = tx.line_values("line")
+    return ing.checked_lines(parsed).where(F.col("ok")).select(
+        "path", "row_idx", F.size(vals).alias("n_fields"), vals.alias("values")
     )
 
 
@@ -231,13 +227,12 @@ UNION ALL SELECT * FROM line_rows"""
 
 def train_eval_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: files, samples, rejected lines and rejected files."""
-    parsed = ing.parse_recordings(tables.current_files(spark, data_dir))
-    valid_n = F.when(F.col("age").isNotNull(), F.size("valid")).otherwise(0)
-    rejected_file = F.col("n_lines").eqNullSafe(0) | F.col("age").isNull()
-    return parsed.groupBy("split").agg(
+    per_file = ing.file_counts(ing.parse_recordings(tables.current_files(spark, data_dir)))
+    rejected_file = (F.col("n_lines") == 0) | F.col("age").isNull()
+    return per_file.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_files"),
-        F.sum(valid_n).cast("bigint").alias("n_samples"),
-        F.sum(F.size("rejected")).cast("bigint").alias("n_rejected_lines"),
+        F.sum("n_valid").cast("bigint").alias("n_samples"),
+        F.sum("n_rejected").cast("bigint").alias("n_rejected_lines"),
         F.count(F.when(rejected_file, 1)).alias("n_rejected_files"),
     )
 
@@ -269,23 +264,19 @@ def recording_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current file: age, sample lines, valid and rejected samples and artifact share.
 
     A valid sample has an artifact when some channel exceeds 500 in absolute
-    value. Computed per file row from its parsed lines, with no shuffle.
+    value. Counts are keyed by path, as the data already is after the
+    latest-version shuffle, so no further exchange of sample rows happens.
     """
-    parsed = ing.parse_recordings(tables.current_files(spark, data_dir))
-    chans = F.transform(F.col("valid"), lambda s: tx.line_channels(s["line"]))
-    artifact = F.size(
-        F.filter(chans, lambda c: F.exists(c, lambda x: F.abs(x) > F.lit(500.0)))
-    )
-    n_valid = F.size("valid").cast("bigint")
-    return parsed.select(
+    per_file = ing.file_counts(ing.parse_recordings(tables.current_files(spark, data_dir)))
+    return per_file.select(
         "path",
         "split",
         "age",
-        "n_sample_lines",
-        n_valid.alias("n_valid"),
-        F.size("rejected").cast("bigint").alias("n_rejected"),
-        F.when(n_valid > 0, artifact / n_valid).alias("artifact_share"),
-    ).withColumnRenamed("n_sample_lines", "n_lines")
+        F.col("n_sample_lines").alias("n_lines"),
+        "n_valid",
+        "n_rejected",
+        F.when(F.col("n_valid") > 0, F.col("n_artifact") / F.col("n_valid")).alias("artifact_share"),
+    )
 
 
 RECORDING_STATS_SQL = (
@@ -305,14 +296,14 @@ FROM headed h LEFT JOIN art a ON a.path = h.path LEFT JOIN bad b ON b.path = h.p
 
 def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split and age: files, subjects and samples, over files whose age parses."""
-    parsed = ing.parse_recordings(tables.current_files(spark, data_dir))
+    per_file = ing.file_counts(ing.parse_recordings(tables.current_files(spark, data_dir)))
     return (
-        parsed.where(F.col("age").isNotNull())
+        per_file.where(F.col("age").isNotNull())
         .groupBy("split", "age")
         .agg(
             F.count(F.lit(1)).alias("n_files"),
             F.count_distinct(tx.subject_of("path")).alias("n_subjects"),
-            F.sum(F.size("valid")).cast("bigint").alias("n_samples"),
+            F.sum("n_valid").cast("bigint").alias("n_samples"),
         )
     )
 

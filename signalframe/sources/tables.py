@@ -79,3 +79,21 @@ def current_files(spark: SparkSession, data_dir: str, splits: tuple[str, ...] =
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live sample feed as a batch table."""
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "sample_feed"))
+
+
+def read_recording_files(spark: SparkSession, path: str, split: str) -> DataFrame:
+    """Deliveries from a folder (or glob) of recording text files, one row per file.
+
+    Each file is read whole (``wholetext=True`` must be passed to ``text``
+    itself); ``path`` is the file's location and ``modified_at`` its
+    modification time, so the same latest-version and ingest rules apply as
+    to the delivery tables. A file must fit in one task's memory, as a
+    recording of 100,000 lines (about 18 MB) does.
+    """
+    raw = spark.read.text(path, wholetext=True)
+    return raw.select(
+        F.lit(split).alias("split"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
