@@ -45,16 +45,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def land_in_order(df: DataFrame, landing_dir: str, order_col: str, unit: str = "day") -> int:
+def land_in_order(df: DataFrame, landing_dir: str, order_col: str, unit: str = "day", prefix: str = "chunk") -> int:
     """Replay a table as arriving files: one folder per ``unit`` of ``order_col``, oldest first.
 
     Each chunk is written by its own job, so file modification times follow
     ``order_col`` and a file stream source reads the chunks in that order.
-    Used to backfill a stream from a table. Returns the number of chunks.
+    Used to backfill a stream from a table; ``prefix`` names the chunk
+    folders, so later landings into the same folder do not collide. Returns
+    the number of chunks.
     """
     keyed = df.withColumn("_chunk", F.date_trunc(unit, F.col(order_col)))
     chunks = [r["_chunk"] for r in keyed.select("_chunk").distinct().orderBy("_chunk").collect()]
     for i, c in enumerate(chunks):
         part = keyed.where(F.col("_chunk") == F.lit(c)).drop("_chunk")
-        part.write.mode("errorifexists").parquet(os.path.join(landing_dir, f"chunk-{i:05d}"))
+        part.write.mode("errorifexists").parquet(os.path.join(landing_dir, f"{prefix}-{i:05d}"))
     return len(chunks)
