@@ -204,10 +204,8 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.quarantine(ing.parse_recordings(tables.current_files(spark, data_dir)))
 
 
-QUARANTINE_REPORT_SQL = (
-    "WITH "
-    + CURRENT_FILES_SQL
-    + """, file_rows AS (
+# DuckDB: quarantine rows as a CTE named ``q`` (after CURRENT_FILES_SQL).
+QUARANTINE_CTE = """, file_rows AS (
   SELECT path, split, CAST(NULL AS INTEGER) AS row_idx,
          CASE WHEN len(lines) = 0 THEN 'empty_file'
               WHEN age IS NULL THEN 'bad_age'
@@ -219,10 +217,11 @@ line_rows AS (
          CASE WHEN trim(line) = '' THEN 'blank_line'
               WHEN len(string_split(stripped, ',')) < 24 THEN 'short_row'
               ELSE 'bad_value' END AS reason, line
-  FROM checked WHERE NOT ok AND age IS NOT NULL)
-SELECT * FROM file_rows WHERE reason IS NOT NULL
-UNION ALL SELECT * FROM line_rows"""
-)
+  FROM checked WHERE NOT ok AND age IS NOT NULL),
+q AS (SELECT * FROM file_rows WHERE reason IS NOT NULL UNION ALL SELECT * FROM line_rows)
+"""
+
+QUARANTINE_REPORT_SQL = "WITH " + CURRENT_FILES_SQL + QUARANTINE_CTE + "SELECT * FROM q"
 
 
 def train_eval_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,3 +367,27 @@ DUPLICATE_CONTENT_CHECK_SQL = (
           WHERE content <> '' GROUP BY content HAVING count(*) > 1)
 SELECT c.path, c.split, g.n_paths, g.first_path FROM cur c JOIN g ON c.content = g.content"""
 )
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected files and lines per split, reason and month of delivery, to watch export quality.
+
+    One aggregate over the quarantine rows of the current versions; the
+    month is that of the file version's ``modified_at``.
+    """
+    parsed = ing.parse_recordings(tables.current_files(spark, data_dir))
+    q = ing.quarantine(parsed).join(parsed.select("path", "modified_at"), "path")
+    return q.groupBy("split", "reason", F.date_trunc("month", "modified_at").alias("month")).agg(
+        F.count_distinct("path").alias("n_files"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
+QUARANTINE_SUMMARY_SQL = (
+    "WITH "
+    + CURRENT_FILES_SQL
+    + QUARANTINE_CTE
+    + """SELECT q.split, q.reason, date_trunc('month', c.modified_at) AS month,
+       count(DISTINCT q.path) AS n_files, count(*) AS n_rows
+FROM q JOIN cur c ON c.path = q.path GROUP BY q.split, q.reason, date_trunc('month', c.modified_at)"""
+)

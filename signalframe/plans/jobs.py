@@ -244,6 +244,20 @@ def forest_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.metric_report(job.predictions, "forest_classifier")
 
 
+def forest_channel_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, the split importance of the forest age job (importances sum to 1).
+
+    The importances are part of the fitted model (24 numbers), already on
+    the driver after fitting.
+    """
+    job = fit_classifier_job(spark, data_dir, "forest_classifier")
+    imp = job.model.stages[-1].featureImportances.toArray()
+    rows = [(j + 1, float(v)) for j, v in enumerate(imp)]
+    ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
+    rank = {c: i + 1 for i, (c, _) in enumerate(ranked)}
+    return spark.createDataFrame([(c, v, rank[c]) for c, v in rows], "channel int, importance double, rank int")
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class by channel weights (channel 0: intercept) of the logistic age model."""
     job = fit_classifier_job(spark, data_dir, "logistic")

@@ -44,9 +44,12 @@ def read_deliveries(spark: SparkSession, data_dir: str, splits: tuple[str, ...]
     Each split is its own table (``train_files``, ``eval_files``); a query that
     needs one split never scans the other.
     """
+    # ``path`` is never null; stating it keeps every branch of a plan that
+    # joins on path identical, so the shuffle below is planned once and reused.
     parts = [
         spark.read.schema(FILE_SCHEMA)
         .parquet(table_path(data_dir, f"{s}_files"))
+        .where(F.col("path").isNotNull())
         .select(F.lit(s).alias("split"), "path", "modified_at", "content")
         for s in splits
     ]

@@ -25,6 +25,7 @@ CASES = [
     ("age_distribution", plans.AGE_DISTRIBUTION_SQL),
     ("subject_overlap_check", plans.SUBJECT_OVERLAP_CHECK_SQL),
     ("duplicate_content_check", plans.DUPLICATE_CONTENT_CHECK_SQL),
+    ("quarantine_summary", plans.QUARANTINE_SUMMARY_SQL),
 ]
 
 
