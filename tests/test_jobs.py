@@ -103,3 +103,33 @@ def test_linear_coefficients_shape(spark, sf001):
     rows = jobs.linear_coefficients(spark, sf001).collect()
     assert [r.channel for r in rows] == list(range(25))
     assert all(math.isfinite(r.coefficient) for r in rows)
+
+
+def test_linear_coefficients_are_the_minimizer(spark, sf001):
+    """KKT conditions of (1/2n)|y - b0 - Xw|^2 + l*a*sum s_j|w_j| + (l*(1-a)/(2 s_y)) sum s_j^2 w_j^2."""
+    import numpy as np
+
+    from signalframe.operators import sampling as smp
+
+    s = balance.labelled_samples(spark, sf001, ("train",))
+    kept = smp.cap_per_label(s, smp.LABEL_CAP).select("channels", "label").toPandas()
+    X = np.array(kept["channels"].tolist())
+    y = kept["label"].to_numpy()
+    n = len(y)
+    coef = {r.channel: r.coefficient for r in jobs.linear_coefficients(spark, sf001).collect()}
+    b0 = coef[0]
+    w = np.array([coef[j] for j in range(1, 25)])
+    sx = X.std(axis=0)
+    sy = y.std()
+    lam, a = 0.01, 0.08
+    r = y - b0 - X @ w
+    assert abs(r.mean()) < 1e-6 * max(1.0, abs(y.mean()))
+    grad_smooth = -(X.T @ r) / n + lam * (1 - a) / sy * sx**2 * w
+    scale = np.abs(X.T @ (y - y.mean()) / n).max()
+    for j in range(24):
+        if sx[j] == 0:
+            assert w[j] == 0
+        elif w[j] != 0:
+            assert abs(grad_smooth[j] + lam * a * sx[j] * np.sign(w[j])) <= 1e-3 * scale
+        else:
+            assert abs(grad_smooth[j]) <= lam * a * sx[j] + 1e-3 * scale
