@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe import workspace
-from signalframe.functions import text as tx
 from signalframe.operators import ingest as ing
 from signalframe.operators import sampling as smp
 from signalframe.plans.ingest import CURRENT_FILES_SQL

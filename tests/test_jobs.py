@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from signalframe.operators import evaluation as ev
 from signalframe.plans import balance, jobs, trials
 from signalframe.plans.ingest import RECORDING_INGEST_SQL
 
@@ -20,9 +21,7 @@ def _metrics(df):
 def test_tree_job_and_breakdowns(spark, sf001):
     job = jobs.fit_tree_job(spark, sf001)
     pred = job.predictions
-    overall = _metrics(
-        pred.withColumn("label", F.col("age")).transform(lambda p: __import__("signalframe.operators.evaluation", fromlist=["x"]).metric_report(p, "t"))
-    )
+    overall = _metrics(ev.metric_report(pred.withColumn("label", F.col("age")), "tree_regressor"))
     assert overall["rmse"] >= overall["mae"] >= 0
     _, eval_rows = duckdb_rows(RECORDING_INGEST_SQL + " WHERE split = 'eval'", sf001)
     assert pred.count() == len(eval_rows)
