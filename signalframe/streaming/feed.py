@@ -28,6 +28,10 @@ from signalframe.sources import tables
 from signalframe.streaming.store import CommitStore, land_in_order
 
 PACKET_SCHEMA = tables.FEED_SCHEMA
+#: Packets and scores are partitioned by a hash bucket of the recording, so a
+#: micro-batch reads back only the buckets of the recordings it touched.
+N_BUCKETS = 64
+BUCKET = T.StructField("bucket", T.IntegerType())
 SCORE_SCHEMA = T.StructType(
     [
         T.StructField("recording_id", T.StringType()),
@@ -43,33 +47,66 @@ def land_feed(spark: SparkSession, data_dir: str, landing_dir: str) -> None:
     land_in_order(tables.read_feed(spark, data_dir), landing_dir, "received_at", "day")
 
 
+def bucket_of(recording_id: str = "recording_id"):
+    return F.pmod(F.xxhash64(F.col(recording_id)), F.lit(N_BUCKETS)).cast("int")
+
+
 def first_copy_packets(batch: DataFrame) -> DataFrame:
-    """The batch's first copy of each line, in the feed's own columns."""
+    """The batch's first copy of each line, in the feed's own columns, with its bucket."""
     d = feed_reports.first_copies(batch)
-    return d.select("recording_id", "seq", "sampled_at", F.col("first_received_at").alias("received_at"), "line")
+    return d.select(
+        "recording_id", "seq", "sampled_at", F.col("first_received_at").alias("received_at"), "line", bucket_of().alias("bucket")
+    )
 
 
-def current_samples(store: CommitStore) -> DataFrame:
+def _packets(store: CommitStore, buckets: list[int] | None = None) -> DataFrame:
+    p = store.read("packets", PACKET_SCHEMA, (BUCKET,))
+    if buckets is not None:
+        p = p.where(F.col("bucket").isin(buckets))
+    return p.select(*[f.name for f in PACKET_SCHEMA.fields])
+
+
+def current_samples(store: CommitStore, buckets: list[int] | None = None) -> DataFrame:
     """Labelled samples from all committed packets: first copies, valid lines, known header."""
-    packets = store.read("packets", PACKET_SCHEMA).drop("commit")
-    return feed_reports.feed_samples(packets)
+    return feed_reports.feed_samples(_packets(store, buckets))
 
 
 def quarantine(store: CommitStore) -> DataFrame:
     """Sample packets (seq >= 3) whose first copy is null or not a valid line."""
-    d = feed_reports.first_copies(store.read("packets", PACKET_SCHEMA).drop("commit"))
+    d = feed_reports.first_copies(_packets(store))
     bad = (F.col("seq") >= 3) & ~tx.line_is_valid("line")
     return d.where(bad).select(
         "recording_id", "seq", "line", F.when(F.col("line").isNull(), "null_line").otherwise(tx.reject_reason("line")).alias("reason")
     )
 
 
-def score_new(store: CommitStore, model: PipelineModel, commit: str) -> None:
-    """Score samples not scored by an earlier commit; write them as ``commit`` of ``scores``."""
-    done = store.read("scores", SCORE_SCHEMA).where(F.col("commit") != commit).select("recording_id", "row_idx")
-    fresh = current_samples(store).join(done, ["recording_id", "row_idx"], "left_anti")
+def score_new(store: CommitStore, model: PipelineModel, commit: str, touched: DataFrame) -> None:
+    """Score the samples that became available in ``commit``; write them as its ``scores``.
+
+    A sample becomes available when its packet or its recording's header
+    arrives, so only recordings in ``touched`` (this batch's recordings) are
+    resolved, reading just their buckets; samples scored by an earlier commit
+    are skipped.
+    """
+    buckets = sorted(r[0] for r in touched.select(bucket_of().alias("b")).distinct().collect())
+    recordings = touched.select("recording_id").distinct()
+    done = (
+        store.read("scores", SCORE_SCHEMA, (BUCKET,))
+        .where(F.col("bucket").isin(buckets) & (F.col("commit") != commit))
+        .select("recording_id", "row_idx")
+    )
+    fresh = (
+        current_samples(store, buckets)
+        .join(recordings, "recording_id", "left_semi")
+        .join(done, ["recording_id", "row_idx"], "left_anti")
+    )
     scored = model.transform(fresh.withColumn("features", array_to_vector(F.col("channels"))))
-    store.write(scored.select(*[f.name for f in SCORE_SCHEMA.fields]), "scores", commit)
+    out = scored.select(*[f.name for f in SCORE_SCHEMA.fields], bucket_of().alias("bucket"))
+    store.write(out, "scores", commit, ("bucket",))
+
+
+def read_scores(store: CommitStore) -> DataFrame:
+    return store.read("scores", SCORE_SCHEMA, (BUCKET,)).select(*[f.name for f in SCORE_SCHEMA.fields])
 
 
 def start_feed_stream(
@@ -89,9 +126,9 @@ def start_feed_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         commit = f"{batch_id:09d}"
-        store.write(first_copy_packets(batch), "packets", commit)
+        store.write(first_copy_packets(batch), "packets", commit, ("bucket",))
         if model is not None:
-            score_new(store, model, commit)
+            score_new(store, model, commit, batch.select("recording_id"))
 
     return (
         src.writeStream.foreachBatch(apply)
@@ -183,7 +220,7 @@ def feed_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live sample scored once by the tree age model, as samples become available."""
     run = workspace.run_folder(spark, "feed_stream_scoring_model")
     store = run_feed(spark, data_dir, "feed_stream_scoring", _tree_model(spark, data_dir, run))
-    return store.read("scores", SCORE_SCHEMA).drop("commit")
+    return read_scores(store)
 
 
 def feed_session_age_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

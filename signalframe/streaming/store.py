@@ -25,17 +25,25 @@ class CommitStore:
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write(self, df: DataFrame, table: str, commit: str) -> None:
+    def write(self, df: DataFrame, table: str, commit: str, partition_by: tuple[str, ...] = ()) -> None:
         """Write ``df`` as commit ``commit`` of ``table``, replacing an earlier attempt."""
-        df.write.mode("overwrite").parquet(f"{self.table_path(table)}/commit={commit}")
+        w = df.write.mode("overwrite")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(f"{self.table_path(table)}/commit={commit}")
 
-    def read(self, table: str, schema: T.StructType) -> DataFrame:
-        """All commits of ``table`` with a ``commit`` column; empty when nothing was written."""
+    def read(self, table: str, schema: T.StructType, partition_cols: tuple[T.StructField, ...] = ()) -> DataFrame:
+        """All commits of ``table`` with a ``commit`` column; empty when nothing was written.
+
+        ``partition_cols`` declares the columns the commits are partitioned by,
+        so filters on them prune folders instead of reading them.
+        """
         path = self.table_path(table)
-        with_commit = T.StructType(list(schema.fields) + [T.StructField("commit", T.StringType())])
+        fields = list(schema.fields) + [T.StructField("commit", T.StringType())] + list(partition_cols)
+        full = T.StructType(fields)
         if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], with_commit)
-        return self.spark.read.schema(with_commit).parquet(path)
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -69,7 +69,7 @@ def test_feed_stream_restart_and_scoring(spark, sf001, sf0001):
     feed_stream.start_feed_stream(spark, f"{run}/landing", store, f"{run}/checkpoint", model).awaitTermination()
     samples = feed_stream.current_samples(store)
     assert_same(samples, feed_reports.FEED_SAMPLES_SQL, sf001)
-    scores = store.read("scores", feed_stream.SCORE_SCHEMA)
+    scores = feed_stream.read_scores(store)
     n = samples.count()
     assert scores.count() == n
     assert scores.select("recording_id", "row_idx").distinct().count() == n
