@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions import text as tx
+from signalframe.functions.time import utc_floor
 from signalframe.sources import tables
 
 #: Lines per block of the gap finder.
@@ -124,7 +125,7 @@ GROUP BY recording_id, seq, received_at
 def feed_latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of arrival: rows, late rows, mean and largest delay."""
     f = tables.read_feed(spark, data_dir).withColumn("delay", delay_seconds())
-    return f.groupBy(F.date_trunc("hour", "received_at").alias("hour")).agg(
+    return f.groupBy(utc_floor("received_at", "hour").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(F.col("delay") > LATE_SECONDS, 1)).alias("n_late"),
         F.avg("delay").alias("mean_delay_seconds"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from signalframe import workspace
 from signalframe.functions import text as tx
+from signalframe.functions.time import utc_floor
 from signalframe.operators import ingest as ing
 from signalframe.sources import tables
 
@@ -377,7 +378,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parsed = ing.parse_recordings(tables.current_files(spark, data_dir))
     q = ing.quarantine(parsed).join(parsed.select("path", "modified_at"), "path")
-    return q.groupBy("split", "reason", F.date_trunc("month", "modified_at").alias("month")).agg(
+    return q.groupBy("split", "reason", utc_floor("modified_at", "month").alias("month")).agg(
         F.count_distinct("path").alias("n_files"),
         F.count(F.lit(1)).alias("n_rows"),
     )

@@ -30,7 +30,7 @@ from signalframe.streaming.store import CommitStore, land_in_order
 PACKET_SCHEMA = tables.FEED_SCHEMA
 #: Packets and scores are partitioned by a hash bucket of the recording, so a
 #: micro-batch reads back only the buckets of the recordings it touched.
-N_BUCKETS = 64
+N_BUCKETS = 32
 BUCKET = T.StructField("bucket", T.IntegerType())
 SCORE_SCHEMA = T.StructType(
     [

@@ -26,8 +26,12 @@ class CommitStore:
         return f"{self.root}/{table}"
 
     def write(self, df: DataFrame, table: str, commit: str, partition_by: tuple[str, ...] = ()) -> None:
-        """Write ``df`` as commit ``commit`` of ``table``, replacing an earlier attempt."""
-        w = df.write.mode("overwrite")
+        """Write ``df`` as commit ``commit`` of ``table``, replacing an earlier attempt.
+
+        With ``partition_by`` the rows are first clustered on those columns,
+        so each folder gets one file per commit rather than one per task.
+        """
+        w = (df.repartition(*partition_by) if partition_by else df).write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(f"{self.table_path(table)}/commit={commit}")
@@ -62,9 +66,12 @@ def land_in_order(df: DataFrame, landing_dir: str, order_col: str, unit: str = "
     folders, so later landings into the same folder do not collide. Returns
     the number of chunks.
     """
-    keyed = df.withColumn("_chunk", F.date_trunc(unit, F.col(order_col)))
-    chunks = [r["_chunk"] for r in keyed.select("_chunk").distinct().orderBy("_chunk").collect()]
-    for i, c in enumerate(chunks):
-        part = keyed.where(F.col("_chunk") == F.lit(c)).drop("_chunk")
-        part.write.mode("errorifexists").parquet(os.path.join(landing_dir, f"{prefix}-{i:05d}"))
+    keyed = df.withColumn("_chunk", F.date_trunc(unit, F.col(order_col))).persist()
+    try:
+        chunks = [r["_chunk"] for r in keyed.select("_chunk").distinct().orderBy("_chunk").collect()]
+        for i, c in enumerate(chunks):
+            part = keyed.where(F.col("_chunk") == F.lit(c)).drop("_chunk")
+            part.write.mode("errorifexists").parquet(os.path.join(landing_dir, f"{prefix}-{i:05d}"))
+    finally:
+        keyed.unpersist()
     return len(chunks)
