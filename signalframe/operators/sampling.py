@@ -1,11 +1,11 @@
 """Per-label balancing of training samples and staging of the training set.
 
 A label group can hold a third of all rows, so no operator here sorts or
-collects a label's samples in one task. The exact caps work on small
-summaries instead (one row per file, or per label and line position), take
-running totals there, and then filter the samples where they are, with a
-join that adaptive execution turns into a broadcast once it has measured the
-summary.
+collects a label's rows in one task. The exact caps work on small summaries
+instead (one row per file, or per label and line position), take running
+totals there with a range-partitioned prefix sum, and then filter the
+samples where they are, with a join that adaptive execution turns into a
+broadcast once it has measured the summary.
 """
 
 from __future__ import annotations
@@ -31,6 +31,34 @@ def _rank_in_file(samples: DataFrame, rank: str | None) -> tuple[DataFrame, str]
     return samples.withColumn("_rank", F.row_number().over(w) - 1), "_rank"
 
 
+def running_total(
+    df: DataFrame, group: list[str], order: list[str], weight: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``_before``: the sum of ``weight`` over rows earlier in ``order`` within ``group``.
+
+    A prefix sum that no group can pin to one task: rows are range-partitioned
+    on ``group + order`` (bounds sampled, so a group holding a third of all
+    rows is split over many ranges), summed within each range by a window
+    keyed by (range, group), and shifted by the totals of the group's earlier
+    ranges, which come from a table of one row per range and group. The
+    ranged rows are checkpointed, so both uses see the same range ids.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id())
+    within = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = workspace.reliable_checkpoint(
+        ranged.withColumn("_local", F.coalesce(F.sum(weight).over(within), F.lit(0)))
+    )
+    per_range = ranged.groupBy("_pid", *group).agg(F.sum(weight).alias("_part"))
+    across = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.withColumn("_offset", F.coalesce(F.sum("_part").over(across), F.lit(0))).drop("_part")
+    return (
+        ranged.join(offsets, ["_pid", *group])
+        .withColumn("_before", F.col("_offset") + F.col("_local"))
+        .drop("_pid", "_local", "_offset")
+    )
+
+
 def cap_per_label(
     samples: DataFrame, cap: int = LABEL_CAP, label: str = "label", rank: str | None = "valid_rank"
 ) -> DataFrame:
@@ -38,15 +66,15 @@ def cap_per_label(
 
     ``rank`` names a gap-free position of each sample within its file (as
     ingest provides); without one it is computed per file. Plan: count
-    samples per file, running total per label over the one-row-per-file
-    table, then keep ``rank < cap - rows_before``. Smaller labels keep all
-    rows; the result does not depend on partitioning or input order.
+    samples per file, a running total per label over that one-row-per-file
+    table (``running_total``, skew-proof), then keep
+    ``rank < cap - rows_before``. Smaller labels keep all rows; the result
+    does not depend on partitioning or input order.
     """
     samples, rank_col = _rank_in_file(samples, rank)
     per_file = samples.groupBy(label, "path").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(label).orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     room = (
-        per_file.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        running_total(per_file, [label], ["path"], "_n")
         .where(F.col("_before") < cap)
         .select("path", (F.lit(cap) - F.col("_before")).alias("_room"))
     )
@@ -58,27 +86,23 @@ def cap_per_label_spread(samples: DataFrame, cap: int = LABEL_CAP, label: str =
     """Keep the first ``cap`` samples of each label in ``(row_idx, path)`` order.
 
     Every recording of a label gives its earliest samples before any gives
-    later ones. Counts per ``(label, row_idx)`` (at most labels x file cap
-    rows) locate, per label, the line position where the cap runs out;
-    earlier positions are kept whole and only that boundary position is
-    ordered by path.
+    later ones. Counts per ``(label, row_idx)`` locate, per label, the line
+    position where the cap runs out; earlier positions are kept whole, and at
+    that boundary position the files are ranked by path with a skew-proof
+    running count (a hot label can put a third of all files there).
     """
     per_pos = samples.groupBy(label, "row_idx").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(label).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, -1)
-    pos = per_pos.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).where(
-        F.col("_before") < cap
-    )
+    pos = running_total(per_pos, [label], ["row_idx"], "_n").where(F.col("_before") < cap)
     whole = pos.where(F.col("_before") + F.col("_n") <= cap).select(label, "row_idx")
     edge = pos.where(F.col("_before") + F.col("_n") > cap).select(
         label, "row_idx", (F.lit(cap) - F.col("_before")).alias("_room")
     )
     kept_whole = samples.join(whole, [label, "row_idx"], "left_semi")
-    by_path = Window.partitionBy(label, "row_idx").orderBy("path")
+    at_edge = samples.join(edge, [label, "row_idx"]).withColumn("_one", F.lit(1))
     kept_edge = (
-        samples.join(edge, [label, "row_idx"])
-        .withColumn("_rn", F.row_number().over(by_path))
-        .where(F.col("_rn") <= F.col("_room"))
-        .drop("_rn", "_room")
+        running_total(at_edge, [label, "row_idx"], ["path"], "_one")
+        .where(F.col("_before") < F.col("_room"))
+        .drop("_one", "_room", "_before")
     )
     return kept_whole.unionByName(kept_edge)
 

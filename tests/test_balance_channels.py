@@ -125,3 +125,28 @@ def test_cardinality_estimate(spark, sf001, odd):
             else:
                 assert abs(got[c] - n) <= 0.05 * n * 3, (c, got[c], n)
                 assert got[c] > 24
+
+
+def test_running_total_splits_a_hot_group(spark):
+    """A group holding most rows is spread over several ranges and still sums exactly."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from signalframe.operators import sampling as smp
+
+    rows = [("hot", f"p{i:05d}", (i % 7) + 1) for i in range(900)] + [
+        (f"g{i % 5}", f"p{i:05d}", (i % 3) + 1) for i in range(100)
+    ]
+    df = spark.createDataFrame(rows, "label string, path string, n long")
+    got = smp.running_total(df, ["label"], ["path"], "n", partitions=6)
+    pids = (
+        df.repartitionByRange(6, "label", "path")
+        .where(F.col("label") == "hot")
+        .select(F.spark_partition_id().alias("p"))
+        .distinct()
+        .count()
+    )
+    assert pids > 1
+    w = Window.partitionBy("label").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    ref = df.withColumn("_before", F.coalesce(F.sum("n").over(w), F.lit(0)))
+    assert sorted(got.collect()) == sorted(ref.collect())
