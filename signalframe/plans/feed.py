@@ -206,23 +206,32 @@ SELECT recording_id, window_start, max(n) AS n, list(m ORDER BY ch) AS means FRO
 )
 
 
-def feed_samples(feed: DataFrame) -> DataFrame:
-    """Labelled samples of the feed: first copies, valid lines, recordings with a parsable header.
-
-    Columns ``recording_id, row_idx, sampled_at, age, channels``. The header
-    ages are one row per recording; adaptive execution broadcasts them once
-    measured, or splits the overnight session's partition in a shuffle join.
-    """
-    d = first_copies(feed)
-    ages = (
-        d.where(F.col("seq") == 0)
+def header_ages(first: DataFrame) -> DataFrame:
+    """``recording_id, age`` from first copies of header lines (seq 0) whose age parses."""
+    return (
+        first.where(F.col("seq") == 0)
         .select("recording_id", tx.age_from_line("line").alias("age"))
         .where(F.col("age").isNotNull())
     )
-    s = d.where((F.col("seq") >= 3) & tx.line_is_valid("line")).select(
+
+
+def label_lines(first: DataFrame, ages: DataFrame) -> DataFrame:
+    """Valid sample lines (seq >= 3) of ``first`` joined with their recording's header age."""
+    s = first.where((F.col("seq") >= 3) & tx.line_is_valid("line")).select(
         "recording_id",
         (F.col("seq") - 3).alias("row_idx"),
         "sampled_at",
         tx.line_channels("line").alias("channels"),
     )
     return s.join(ages, "recording_id").select("recording_id", "row_idx", "sampled_at", "age", "channels")
+
+
+def feed_samples(feed: DataFrame) -> DataFrame:
+    """Labelled samples of the feed: first copies, valid lines, recordings with a parsable header.
+
+    Columns ``recording_id, row_idx, sampled_at, age, channels``. The header
+    ages are one row per recording; adaptive execution broadcasts them once
+    measured, or splits the overnight session's partition in a shuffle join.
+    """
+    d = first_copies(feed)
+    return label_lines(d, header_ages(d))

@@ -80,25 +80,37 @@ def quarantine(store: CommitStore) -> DataFrame:
     )
 
 
-def score_new(store: CommitStore, model: PipelineModel, commit: str, touched: DataFrame) -> None:
+def score_new(store: CommitStore, model: PipelineModel, commit: str) -> None:
     """Score the samples that became available in ``commit``; write them as its ``scores``.
 
-    A sample becomes available when its packet or its recording's header
-    arrives, so only recordings in ``touched`` (this batch's recordings) are
-    resolved, reading just their buckets; samples scored by an earlier commit
-    are skipped.
+    A sample becomes available once both its line and its recording's header
+    have arrived, so the commit adds two kinds of samples:
+
+    * lines first seen in this commit, of recordings whose header arrived in
+      an earlier commit: only this commit's packets are parsed, and the
+      earlier commits of their buckets are read for the key columns alone,
+      to drop lines seen before;
+    * every line of recordings whose header arrives in this commit: their
+      whole history is resolved, once per recording.
+
+    Header lookups read the ``headers`` table (one row per recording and
+    commit), not the packets. Only commits up to ``commit`` are read, so a
+    re-run of the batch reproduces the same rows.
     """
-    buckets = sorted(r[0] for r in touched.select(bucket_of().alias("b")).distinct().collect())
-    recordings = touched.select("recording_id").distinct()
-    done = (
-        store.read("scores", SCORE_SCHEMA, (BUCKET,))
-        .where(F.col("bucket").isin(buckets) & (F.col("commit") != commit))
-        .select("recording_id", "row_idx")
+    packets = store.read("packets", PACKET_SCHEMA, (BUCKET,))
+    now = packets.where(F.col("commit") == commit)
+    buckets = sorted(r[0] for r in now.select("bucket").distinct().collect())
+    packets = packets.where(F.col("bucket").isin(buckets) & (F.col("commit") <= commit))
+    headers = store.read("headers", PACKET_SCHEMA, (BUCKET,)).where(
+        F.col("bucket").isin(buckets) & (F.col("commit") <= commit)
     )
-    fresh = (
-        current_samples(store, buckets)
-        .join(recordings, "recording_id", "left_semi")
-        .join(done, ["recording_id", "row_idx"], "left_anti")
+    known_before = feed_reports.header_ages(feed_reports.first_copies(headers.where(F.col("commit") < commit)))
+    known_now = feed_reports.header_ages(feed_reports.first_copies(headers))
+    arrived = known_now.join(known_before, "recording_id", "left_anti")
+    seen_before = packets.where(F.col("commit") < commit).select("recording_id", "seq")
+    new_lines = now.where(F.col("seq") >= 3).join(seen_before, ["recording_id", "seq"], "left_anti")
+    fresh = feed_reports.label_lines(new_lines, known_before).unionByName(
+        feed_reports.feed_samples(packets.join(arrived.select("recording_id"), "recording_id", "left_semi"))
     )
     scored = model.transform(fresh.withColumn("features", array_to_vector(F.col("channels"))))
     out = scored.select(*[f.name for f in SCORE_SCHEMA.fields], bucket_of().alias("bucket"))
@@ -127,8 +139,10 @@ def start_feed_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         commit = f"{batch_id:09d}"
         store.write(first_copy_packets(batch), "packets", commit, ("bucket",))
+        written = store.read("packets", PACKET_SCHEMA, (BUCKET,)).where(F.col("commit") == commit)
+        store.write(written.where(F.col("seq") == 0).drop("commit"), "headers", commit, ("bucket",))
         if model is not None:
-            score_new(store, model, commit, batch.select("recording_id"))
+            score_new(store, model, commit)
 
     return (
         src.writeStream.foreachBatch(apply)

@@ -92,3 +92,59 @@ def test_feed_window_means_match_sql(spark, sf001):
 
 def test_unified_samples_match_sql(spark, odd):
     assert_same(feed_stream.unified_samples(spark, odd), feed_stream.UNIFIED_SAMPLES_SQL, odd)
+
+
+def test_feed_scoring_incremental_cases(spark):
+    """Each sample is scored once, in the batch where both its line and its header are known."""
+    from datetime import datetime, timedelta
+
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    # Made-up packets for the test: three batches of a small live feed.
+    t0 = datetime(2026, 1, 1)
+
+    def line(v: float) -> str:
+        return ",".join(str(v + j) for j in range(24))
+
+    def pkt(rec, seq, text, minute):
+        return (rec, seq, t0 + timedelta(seconds=seq), t0 + timedelta(minutes=minute), text)
+
+    batches = [
+        # "a": samples before its header; seq 5 first arrives broken. "b": header first.
+        [pkt("a", 3, line(1), 0), pkt("a", 4, line(2), 0), pkt("a", 5, "1,2,x", 0),
+         pkt("b", 0, "# Age = 50", 0), pkt("b", 3, line(3), 0)],
+        # "a" header arrives late; seq 5 repeated valid (the broken first copy stands).
+        # "b" repeats seq 3 and adds seq 4. "c" has an unparsable header.
+        [pkt("a", 0, "# Age = 30", 1), pkt("a", 6, line(4), 1), pkt("a", 5, line(5), 1),
+         pkt("b", 3, line(3), 1), pkt("b", 4, line(6), 1), pkt("b", 4, line(6), 1),
+         pkt("c", 0, "# Age = ?", 1), pkt("c", 3, line(7), 1)],
+        # Later copy of "c"'s header does not replace the first; "d" never sends one.
+        [pkt("a", 7, line(8), 2), pkt("a", 4, line(2), 2), pkt("c", 0, "# Age = 40", 2),
+         pkt("d", 3, line(9), 2)],
+    ]
+    train = spark.createDataFrame([(float(i), [float(i + j) for j in range(24)]) for i in range(20)], "age double, v array<double>")
+    model = Pipeline(stages=[DecisionTreeRegressor(labelCol="age", maxDepth=3)]).fit(
+        train.withColumn("features", array_to_vector("v"))
+    )
+    run = _scratch()
+    store = CommitStore(spark, f"{run}/store")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, tables.FEED_SCHEMA).coalesce(1).write.parquet(f"{run}/landing/chunk-{i}")
+        feed_stream.start_feed_stream(spark, f"{run}/landing", store, f"{run}/checkpoint", model).awaitTermination()
+
+    scores = feed_stream.read_scores(store)
+    got = sorted((r.recording_id, r.row_idx, r.age, r.commit) for r in scores.join(
+        store.read("scores", feed_stream.SCORE_SCHEMA).select("recording_id", "row_idx", "commit"), ["recording_id", "row_idx"]
+    ).collect())
+    assert got == [
+        ("a", 0, 30.0, "000000001"),
+        ("a", 1, 30.0, "000000001"),
+        ("a", 3, 30.0, "000000001"),
+        ("a", 4, 30.0, "000000002"),
+        ("b", 0, 50.0, "000000000"),
+        ("b", 1, 50.0, "000000001"),
+    ]
+    final = sorted((r.recording_id, r.row_idx) for r in feed_stream.current_samples(store).collect())
+    assert final == [(g[0], g[1]) for g in got]
