@@ -9,6 +9,8 @@ size; ingest and scoring scale out.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -23,6 +25,8 @@ from signalframe.plans import jobs
 
 N_FOLDS = 6
 CV_PARALLELISM = 2
+#: Independent trial fits submitted at once; each is a small, bounded job.
+FIT_PARALLELISM = 4
 GRID_COLUMNS = "max_bins int, max_depth int, min_instances int, min_weight_fraction double, avg_rmse double, selected boolean"
 
 
@@ -192,17 +196,27 @@ def fm_regressor_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All eight trials on the same samples, ranked by held-out RMSE (ties by name)."""
+    """All eight trials on the same samples, ranked by held-out RMSE (ties by name).
+
+    The fits are independent and each is bounded by the trial caps, so they
+    are submitted from a small thread pool, as cross-validation does with
+    its ``parallelism``; each fit keeps its own seed, so the result does not
+    depend on the order in which they finish.
+    """
     d = TrialData(spark, data_dir)
-    parts = []
-    for name in md.MODEL_NAMES:
+
+    def predictions(name: str) -> DataFrame:
         if name == "gbt":
             best, _ = cross_validate_gbt(d)
-            pred = jobs.score(best, d.all.eval)
-        else:
-            pred = fit_trial(name, d)
-        m = ev.regression_metrics(pred)
-        parts.append(m.select(F.lit(name).alias("model"), "rmse", "mae"))
+            return jobs.score(best, d.all.eval)
+        return fit_trial(name, d)
+
+    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+        preds = list(pool.map(predictions, md.MODEL_NAMES))
+    parts = [
+        ev.regression_metrics(pred).select(F.lit(name).alias("model"), "rmse", "mae")
+        for name, pred in zip(md.MODEL_NAMES, preds)
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
