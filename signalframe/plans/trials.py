@@ -53,6 +53,16 @@ def _stage_for(name: str, d: TrialData):
     return None
 
 
+def fit_concurrently(fit, items: list) -> list:
+    """``[fit(item) for item in items]``, with up to ``FIT_PARALLELISM`` fits running at once.
+
+    Each fit is a small job bounded by the trial caps and keeps its own seed,
+    so the results do not depend on the order in which they finish.
+    """
+    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+        return list(pool.map(fit, items))
+
+
 def fit_trial(name: str, d: TrialData, seed: int = md.SEED, **overrides) -> DataFrame:
     """Fit one preset on the trial training set; return eval predictions."""
     p = d.data_for(name)
@@ -198,10 +208,8 @@ def fm_regressor_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight trials on the same samples, ranked by held-out RMSE (ties by name).
 
-    The fits are independent and each is bounded by the trial caps, so they
-    are submitted from a small thread pool, as cross-validation does with
-    its ``parallelism``; each fit keeps its own seed, so the result does not
-    depend on the order in which they finish.
+    The fits are independent, so they run concurrently (``fit_concurrently``),
+    as cross-validation does with its ``parallelism``.
     """
     d = TrialData(spark, data_dir)
 
@@ -211,8 +219,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             return jobs.score(best, d.all.eval)
         return fit_trial(name, d)
 
-    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
-        preds = list(pool.map(predictions, md.MODEL_NAMES))
+    preds = fit_concurrently(predictions, list(md.MODEL_NAMES))
     parts = [
         ev.regression_metrics(pred).select(F.lit(name).alias("model"), "rmse", "mae")
         for name, pred in zip(md.MODEL_NAMES, preds)
@@ -233,10 +240,11 @@ def tree_regressor_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         ("min_weight_0.001", {"minWeightFractionPerNode": 0.001}),
         ("min_gain_8", {"minInfoGain": 8.0}),
     ]
-    parts = []
-    for variant, overrides in variants:
-        m = ev.regression_metrics(fit_trial("tree_regressor", d, **overrides))
-        parts.append(m.select(F.lit(variant).alias("variant"), "rmse", "mae"))
+    preds = fit_concurrently(lambda v: fit_trial("tree_regressor", d, **v[1]), variants)
+    parts = [
+        ev.regression_metrics(pred).select(F.lit(variant).alias("variant"), "rmse", "mae")
+        for (variant, _), pred in zip(variants, preds)
+    ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -249,9 +257,9 @@ def scaling_gain_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "standard": md.fit_standard(p.train),
         "l1": md.l1_normalizer(),
     }
-    parts = []
-    for variant, stage in stages.items():
-        model = md.fit_with_stage("logistic", p.train, stage)
-        m = ev.regression_metrics(jobs.score(model, p.eval))
-        parts.append(m.select(F.lit(variant).alias("variant"), "rmse", "mae"))
+    models = fit_concurrently(lambda stage: md.fit_with_stage("logistic", p.train, stage), list(stages.values()))
+    parts = [
+        ev.regression_metrics(jobs.score(model, p.eval)).select(F.lit(variant).alias("variant"), "rmse", "mae")
+        for variant, model in zip(stages, models)
+    ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalframe.operators import evaluation as ev
+from signalframe.operators import models as md
 from signalframe.plans import balance, jobs, trials
 from signalframe.plans.ingest import RECORDING_INGEST_SQL
 
@@ -132,3 +133,26 @@ def test_linear_coefficients_are_the_minimizer(spark, sf001):
             assert abs(grad_smooth[j] + lam * a * sx[j] * np.sign(w[j])) <= 1e-3 * scale
         else:
             assert abs(grad_smooth[j]) <= lam * a * sx[j] + 1e-3 * scale
+
+
+def test_concurrent_trials_equal_one_at_a_time(spark, sf0001):
+    comparison = {r.model: r for r in trials.model_comparison(spark, sf0001).collect()}
+    assert sorted(comparison) == sorted(md.MODEL_NAMES)
+    ranked = sorted(comparison.values(), key=lambda r: r.rank)
+    assert [r.rank for r in ranked] == list(range(1, 9))
+    assert all(a.rmse <= b.rmse for a, b in zip(ranked, ranked[1:]))
+    # The same presets fitted alone, one after another.
+    for name, search in (
+        ("tree_regressor", trials.tree_regressor_search),
+        ("forest_classifier", trials.forest_classifier_search),
+        ("logistic", trials.logistic_search),
+    ):
+        alone = _metrics(search(spark, sf0001))
+        assert math.isclose(comparison[name].rmse, alone["rmse"], rel_tol=1e-12)
+        assert math.isclose(comparison[name].mae, alone["mae"], rel_tol=1e-12)
+
+    d = trials.TrialData(spark, sf0001)
+    variants = {r.variant: (r.rmse, r.mae) for r in trials.tree_regressor_variants(spark, sf0001).collect()}
+    for variant, overrides in (("base", {}), ("min_gain_8", {"minInfoGain": 8.0})):
+        m = ev.regression_metrics(trials.fit_trial("tree_regressor", d, **overrides)).first()
+        assert variants[variant] == pytest.approx((m.rmse, m.mae), rel=1e-12)
