@@ -2,12 +2,13 @@
 
 The feed is read as a file stream with a declared schema. Each micro-batch
 collapses its own repeats to first copies and writes them as one commit of
-the ``packets`` table (idempotent, see ``store``). The samples table is the
+the ``packets`` table (idempotent, see ``store``), and its header packets
+(seq 0) as one commit of the small ``headers`` table. The samples table is the
 first copy of each ``(recording_id, seq)`` over all commits, joined with its
 recording's header age: a sample whose header has not arrived yet is held
 back simply by having no age, and appears once the header lands, however
 late. Scoring micro-batches score exactly the samples that became available
-since the last commit, so each sample is scored once.
+in their commit, so each sample is scored once (see ``score_new``).
 
 The windowed means with a watermark use Structured Streaming's own
 aggregation state, keyed by recording and minute.
