@@ -16,11 +16,9 @@ from __future__ import annotations
 import math
 import os
 import re
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
-from operator import itemgetter
+from itertools import filterfalse, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +36,7 @@ CHUNK_CHARS = 32_768
 CACHED_WORDS = 700_000
 #: Score of one character outside the vocabulary, written as bytes.
 BYTES_SCORE = -30.0
-WORD = re.compile(f"{SPACE}?[^{SPACE}]+|{SPACE}")
+WORD = re.compile(f"{SPACE}?[^{SPACE}\n]+|{SPACE}|\n")
 
 
 def model_file(path: str | None = None) -> str:
@@ -51,20 +49,25 @@ class PieceModel:
 
     def __init__(self, path: str):
         import sentencepiece
+        from tokenizers import Tokenizer
+        from tokenizers.models import Unigram
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         self.text = [model.id_to_piece(i) for i in range(size)]
         self.bytes = {int(self.text[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
-        plain = [i for i in range(size) if not (i in self.byte_of or model.is_control(i) or model.is_unknown(i) or SPACE in self.text[i][1:])]
+        plain = [i for i in range(size) if not (i in self.byte_of or model.is_control(i) or model.is_unknown(i) or SPACE in self.text[i][1:] or "\n" in self.text[i])]
         ranked = sorted(plain, key=lambda i: (-model.get_score(i), i))
         self.pieces = {self.text[i]: (i, -math.log(rank + 2)) for rank, i in enumerate(ranked)}
         self.longest = max(map(len, self.pieces))
         self.as_bytes = [
             bytes((self.byte_of[i],)) if i in self.byte_of else t.replace(SPACE, " ").encode() for i, t in enumerate(self.text)
         ]
-        self.words: dict[str, tuple[float, bytes]] = {}
+        self.piece_ids = np.array([i for i, _ in self.pieces.values()], dtype="<u4")
+        self.search = Tokenizer(Unigram([*((t, x) for t, (_, x) in self.pieces.items()), ("\n", -100.0)], len(self.pieces), False))
+        self.words: dict[str, bytes] = {}
 
     def steps(self, text: str, at: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
         """Pieces that can begin at ``at``: the position after them, their score and ids."""
@@ -93,35 +96,31 @@ class PieceModel:
             at = best[at][1]
         return best[end][0], np.array([i for p in reversed(parts) for i in p], dtype="<u4").tobytes()
 
-    def word(self, text: str) -> tuple[float, bytes]:
-        """The same as ``best`` over all of a word, faster where the vocabulary has all its characters."""
-        get, longest = self.pieces.get, self.longest
-        if len(text) > 200 or not all(map(self.pieces.__contains__, text)):
-            return self.best(text, 0, len(text))
-        scores, paths = [0.0], [()]
-        for end in range(1, len(text) + 1):
-            top, path = -math.inf, ()
-            for at in range(max(0, end - longest), end):
-                if (found := get(text[at:end])) and (score := scores[at] + found[1]) >= top:
-                    top, path = score, (at, found[0])
-            scores.append(top)
-            paths.append(path)
-        ids, at = [], len(text)
-        while at:
-            at, i = paths[at]
-            ids.append(i)
-        return scores[-1], struct.pack(f"<{len(ids)}I", *reversed(ids))
-
-    def encode(self, text: str) -> tuple[float, bytes]:
-        """The best path over whole words."""
+    def learn(self, words: set[str]) -> None:
+        """Encode new words, those of known characters with the library's own search for the best path."""
+        known = [w for w in words if self.pieces.keys() >= set(w)]
+        for i in range(0, len(known), 2_000):
+            part = known[i : i + 2_000]
+            found = np.array(self.search.encode("\n".join(part)).ids)
+            ends = [*np.flatnonzero(found == len(self.piece_ids)).tolist(), len(found)]
+            found[ends[:-1]] = 0
+            data, at = self.piece_ids[found].tobytes(), 0
+            for w, end in zip(part, ends, strict=True):
+                self.words[w] = data[4 * at : 4 * end]
+                at = end + 1
+        for w in words.difference(known):
+            self.words[w] = self.best(w, 0, len(w))[1]
+
+    def encode(self, text: str) -> bytes:
+        """Packed ids of the best path over whole words."""
         words = WORD.findall(text)
-        new = set(words).difference(self.words)
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
-            new = set(words)
-        self.words.update((w, self.word(w)) for w in new)
-        found = list(map(self.words.__getitem__, words))
-        return math.fsum(map(itemgetter(0), found)), b"".join(map(itemgetter(1), found))
+        new = set(filterfalse(self.words.__contains__, words))
+        if new:
+            if len(self.words) + len(new) > CACHED_WORDS:
+                self.words.clear()
+                new = set(words)
+            self.learn(new)
+        return b"".join(map(self.words.__getitem__, words))
 
     def transfer(self, text: str, size: int) -> np.ndarray:
         """The max-plus matrix of the first ``size`` characters of ``text``; what follows is looked at, not covered."""
@@ -134,8 +133,9 @@ class PieceModel:
         at = 0
         while at < size:
             if skip and at == skip[0]:
+                # What lies between adds the same to every path.
                 at = skip[1]
-                best[:, at] = best[:, skip[0]] + self.encode(text[skip[0] : at])[0]
+                best[:, at] = best[:, skip[0]]
             column = best[:, at]
             for to, score, _ in self.steps(text, at):
                 np.maximum(best[:, to], column + score, out=best[:, to])
@@ -147,7 +147,7 @@ class PieceModel:
         first, last = text.find(SPACE, begin, end), text.rfind(SPACE, begin, end)
         if not 0 <= first < last:
             return self.best(text, begin, end)[1]
-        return self.best(text, begin, first)[1] + self.encode(text[first:last])[1] + self.best(text, last, end)[1]
+        return self.best(text, begin, first)[1] + self.encode(text[first:last]) + self.best(text, last, end)[1]
 
     def decode(self, ids: bytes) -> bytes:
         """UTF-8 text of packed ids, as ``marked`` was given it."""
@@ -207,7 +207,7 @@ def encode_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", mode
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
-                ids = [m.encode(marked(t))[1] for t in part.column(1).to_pylist()]
+                ids = [m.encode(marked(t)) for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([0] * len(ids), pa.int32()), pa.array(ids, pa.binary())], ["_id", "chunk", "ids"])
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
