@@ -43,13 +43,16 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     single = groups.where(~F.col("_collides")).drop("_collides")
     slim = rows.select("_id", "_hash", F.sha2(F.col("_text").cast("binary"), 256).alias("text_sha256"))
     marked = slim.join(single, "_hash").select("_id", "keep_id", "group_size", "text_sha256")
+    marked = marked.select(F.col("_id").alias(key), "keep_id", "group_size", (F.col("_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+    if groups.where("_collides").isEmpty():
+        return marked
     collided = rows.join(groups.where("_collides").select("_hash"), "_hash", "left_semi")
     divided = collided.groupBy("_text").agg(best.alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     regrouped = collided.join(divided, "_text").select(
         "_id", "keep_id", "group_size", F.sha2(F.col("_text").cast("binary"), 256).alias("text_sha256")
     )
-    return marked.unionByName(regrouped).select(
-        F.col("_id").alias(key), "keep_id", "group_size", (F.col("_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+    return marked.unionByName(
+        regrouped.select(F.col("_id").alias(key), "keep_id", "group_size", (F.col("_id") == F.col("keep_id")).alias("kept"), "text_sha256")
     )
 
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
-from itertools import filterfalse
+from unicodedata import is_normalized
 
 import numpy as np
+from tokenizers import Tokenizer
 
 #: The split pattern and normalizers of tokenizers that drop white space and case.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -35,8 +36,6 @@ class WordEncoder:
     """Encodes UTF-8 texts to packed little-endian ids of ``dtype``."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
@@ -53,6 +52,11 @@ class WordEncoder:
             and all(x.startswith("<|") and not x.split()[1:] for x in self.specials)
         )
         self.cache: dict[bytes, bytes] = {}
+        if self.by_word:
+            # Lower-case letters need no normalizing or splitting, only to be kept apart.
+            apart = {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
+            plain = spec | {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [apart, splits[-1]]}}
+            self.letters = Tokenizer.from_str(json.dumps(plain))
 
     def _pack(self, ids: list[int]) -> bytes:
         return np.array(ids, dtype=self.dtype).tobytes()
@@ -62,17 +66,23 @@ class WordEncoder:
 
     def _encode_new(self, words: list[bytes]) -> None:
         """Fill the cache for ``words``: many per call, kept apart by a special token."""
+        texts = [w.decode() for w in words]
+        plain = [t.isalpha() and t == t.lower() and is_normalized("NFC", t) for t in texts]
+        for tokenizer, wanted in ((self.letters, True), (self.tokenizer, False)):
+            chosen = [i for i, p in enumerate(plain) if p == wanted]
+            for at in range(0, len(chosen), 2_000):
+                part = chosen[at : at + 2_000]
+                self._encode_apart(tokenizer, [words[i] for i in part], [texts[i] for i in part])
+
+    def _encode_apart(self, tokenizer: Tokenizer, words: list[bytes], texts: list[str]) -> None:
         mark, mark_id = next(iter(self.specials.items()))
         width = self.dtype.itemsize
-        for i in range(0, len(words), 2_000):
-            part = words[i : i + 2_000]
-            ids = self.tokenizer.encode(mark.join(w.decode() for w in part), add_special_tokens=False).ids
-            packed = np.array(ids, dtype=self.dtype)
-            ends = [*(np.flatnonzero(packed == mark_id) * width).tolist(), len(packed) * width]
-            data, at = packed.tobytes(), 0
-            for word, end in zip(part, ends, strict=True):
-                self.cache[word] = data[at:end]
-                at = end + width
+        packed = np.array(tokenizer.encode(mark.join(texts), add_special_tokens=False).ids, dtype=self.dtype)
+        ends = [*(np.flatnonzero(packed == mark_id) * width).tolist(), len(packed) * width]
+        data, at = packed.tobytes(), 0
+        for word, end in zip(words, ends, strict=True):
+            self.cache[word] = data[at:end]
+            at = end + width
 
     def _learn(self, words: set[bytes]) -> None:
         cores: dict[bytes, tuple[bytes, bytes]] = {}
@@ -100,13 +110,16 @@ class WordEncoder:
             text = text or b""
             # Special tokens are matched before letters are lower-cased.
             words = text.split() if b"<|" in text else text.lower().split()
-            new = set(filterfalse(self.cache.__contains__, words))
-            if new:
+            found = list(map(self.cache.get, words))
+            gaps = [i for i, ids in enumerate(found) if ids is None]
+            if gaps:
+                new = {words[i] for i in gaps}
                 if len(self.cache) + len(new) > CACHED_WORDS:
                     self.cache.clear()
-                    new = set(words)
                 self._learn(new)
-            out.append(b"".join(map(self.cache.__getitem__, words)))
+                for i in gaps:
+                    found[i] = self.cache[words[i]]
+            out.append(b"".join(found))
         return out
 
 
