@@ -35,11 +35,15 @@ BUCKET_TEXT_BYTES = 32 << 20
 GATHERED = 2_000_000
 
 #: N-grams of one block of a candidate component; longer components take several blocks.
-BLOCK_NGRAMS = 1_000_000
+BLOCK_NGRAMS = 4_000_000
 
 #: Growth of set sizes from one size class to the next.
 CLASS_GROWTH = 1.35
 
+#: Documents whose n-grams are counted to find common ones, and how many different ones must hold such an n-gram.
+SAMPLED_DOCUMENTS = 5_000
+COMMON_IN = 4
+
 ROWS = "bucket int, a long, b long, n long, low long, high long, data binary"
 
 
@@ -65,10 +69,12 @@ def _size_class(number: int, percent: int) -> tuple[int, int, np.ndarray | None,
     return low, high, borders, allowed
 
 
-def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
+def signatures(grams: np.ndarray, percent: int, common: np.ndarray | None = None) -> np.ndarray:
     """Hashes of the parts of a set, at least one of them common to any two different similar sets.
 
-    Empty parts say nothing and are left out, as the number of parts allows
+    The n-grams in ``common`` (sorted) are left out of the parts. As they are
+    left out of every set, no two sets differ in more n-grams for it, while
+    documents that only share a common line no longer agree. Empty parts say nothing and are left out, as the number of parts allows
     for some; a set with more empty parts keeps them.
     """
     n = len(grams)
@@ -76,12 +82,15 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     while n and _size_class(number, percent)[1] < n:
         number += 1
     out = []
+    if common is not None and len(common) and n:
+        at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+        grams = grams[common[at] != grams]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * MIX)])
     for c in (number, number + 1):
         low, _, borders, allowed = _size_class(c, percent)
         if not n or 100 * n < percent * low or borders is None:
             continue
-        edges = np.concatenate([[0], np.searchsorted(grams, borders), [n]])
+        edges = np.concatenate([[0], np.searchsorted(grams, borders), [len(grams)]])
         parts = np.arange(len(edges) - 1, dtype=np.uint64)
         keep = edges[1:] > edges[:-1]
         if len(keep) - np.count_nonzero(keep) > allowed:
@@ -112,10 +121,32 @@ def _edges(docs: np.ndarray, order: np.ndarray, equal: np.ndarray) -> np.ndarray
     return np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
 
 
+def _common_ngrams(docs: DataFrame, n_documents: int, size: int) -> np.ndarray:
+    """Sorted hashes of n-grams that a bounded sample of documents repeats.
+
+    They only steer the search for candidates; no result depends on them.
+    Documents with the same least hash are likely copies and count once.
+    """
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(1).to_pylist():
+                found = ngram_set(text, size).astype(np.int64)
+                if len(found):
+                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), found.min()))], ["gram", "least"])
+
+    share = min(1.0, SAMPLED_DOCUMENTS / max(1, n_documents))
+    sample = docs.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000)
+    counted = sample.mapInArrow(grams, "gram long, least long").groupBy("gram").agg(F.count_distinct("least").alias("n"))
+    found = counted.where(F.col("n") >= COMMON_IN).select("gram").limit(200_000).toPandas()["gram"]
+    return np.sort(found.to_numpy(dtype=np.int64).astype(np.uint64))
+
+
 def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Slim rows of ``ROWS`` without data: a row with ``n`` per document, and edges ``a``-``b`` of candidates."""
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, math.ceil(text_bytes / BUCKET_TEXT_BYTES))
+    text_bytes, n_documents = docs.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
+    buckets = max(1, math.ceil((text_bytes or 0) / BUCKET_TEXT_BYTES))
+    common = _common_ngrams(docs, n_documents, size)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
@@ -148,7 +179,7 @@ def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 high = [int((x * (x ^ MIX)).sum().astype(np.int64)) if len(x) else 0 for x in sets]
                 yield _batch(bucket=[x % buckets for x in names], a=names, n=[len(x) for x in sets], low=low, high=high)
                 for name, grams in zip(names, sets, strict=True):
-                    keys = signatures(grams, percent)
+                    keys = signatures(grams, percent, common)
                     if len(keys):
                         ids.append(name)
                         found.append(keys)
