@@ -36,11 +36,12 @@ NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 # A whole field: a number with spaces around it.
 FIELD = rf" *{NUMBER} *"
 # A valid sample line (trailing commas already removed): at least 24 fields.
-VALID_LINE = rf"^{FIELD}(?:,{FIELD}){{{N_CHANNELS - 1},}}\z"
+# Possessive repeats (``+`` after the count) take no stack space per field or line.
+VALID_LINE = rf"^{FIELD}(?:,{FIELD}){{{N_CHANNELS - 1},}}+\z"
 # The trailing empty lines of a text, or the whole text when every line is
 # empty. ``\z`` is the absolute end; Java's ``$`` also matches before a final
 # line terminator.
-TRAILING_EMPTY_LINES = r"^\r?(?:\n\r?)*\z|(?:\n\r?)+\z"
+TRAILING_EMPTY_LINES = r"^\r?(?:\n\r?)*+\z|(?:\n\r?)++\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -69,8 +69,11 @@ def estimator(name: str, features: str = "features", seed: int = SEED, **overrid
 
 
 def with_features(df: DataFrame, channels: str = "channels") -> DataFrame:
-    """Add the dense ``features`` vector built from the channel array (JVM-side)."""
-    return df.withColumn("features", array_to_vector(F.col(channels)))
+    """Add the dense ``features`` vector built from the channel array (JVM-side).
+
+    Adding 0.0 turns -0.0 into 0.0, so the indexer counts them as one value.
+    """
+    return df.withColumn("features", array_to_vector(F.transform(channels, lambda x: x + F.lit(0.0))))
 
 
 def fit_indexer(fit_df: DataFrame, max_categories: int, handle_invalid: str = "error") -> Transformer:

@@ -125,6 +125,8 @@ def stratified_sample(
 
 #: Target rows per partition of a staged training set.
 ROWS_PER_PARTITION = 10_000
+#: Partitions of a staged training set, at most.
+MAX_PARTITIONS = 50
 
 
 def stage_training(df: DataFrame, partitions: int | None = None, keys: tuple[str, ...] = ("path", "row_idx")) -> DataFrame:
@@ -134,14 +136,14 @@ def stage_training(df: DataFrame, partitions: int | None = None, keys: tuple[str
     the shared folder. Fits that iterate over the set reread the checkpoint,
     not the files, and seeded estimators see the same rows in the same order
     on every run. Without ``partitions`` the count is sized from the rows
-    (about 10,000 per partition, at most the default parallelism), so the
+    alone (about 10,000 per partition, at most 50), so that a model does not
+    depend on the number of cores, while the
     gradient passes of iterative solvers spread over the cores without
     paying for many near-empty tasks on every pass.
     """
     if partitions is None:
         n_rows = df.count()
-        cap = df.sparkSession.sparkContext.defaultParallelism
-        partitions = max(1, min(cap, math.ceil(n_rows / ROWS_PER_PARTITION)))
+        partitions = max(1, min(MAX_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION)))
     staged = df.repartition(partitions, *keys).sortWithinPartitions(*keys)
     return workspace.reliable_checkpoint(staged)
 

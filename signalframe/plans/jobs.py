@@ -124,8 +124,8 @@ def fit_tree_job(
 ) -> TreeJob:
     """Deep regression tree on age (no offset), categorical channels at 24 values."""
     p = prepare(spark, data_dir, offset=0.0)
-    handle = "error" if include_eval_in_index else "keep"
-    indexer = md.fit_indexer(fit_scope(p, include_eval_in_index), md.INDEX_LIMITS["tree_regressor"], handle)
+    # A live or corrected sample can hold a value that no indexed one has; it must not stop a stream.
+    indexer = md.fit_indexer(fit_scope(p, include_eval_in_index), md.INDEX_LIMITS["tree_regressor"], "keep")
     model = md.fit_with_stage("tree_regressor", p.train, indexer, seed, **overrides)
     pred = write_predictions(spark, score(model, p.eval, 0.0), "tree_predictions")
     return TreeJob(model, pred)

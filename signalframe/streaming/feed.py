@@ -195,17 +195,18 @@ def feed_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     watermark (latest ``sampled_at`` seen minus ten minutes) passes its end,
     and rows older than the watermark are dropped. Repeats are dropped within
     the watermark. Valid sample lines are averaged whether or not the header
-    has arrived.
+    has arrived. A row is late by its own delay, so the result does not depend
+    on how many files hold the feed or in which order they are read.
     """
     run = workspace.run_folder(spark, "feed_watermark_windows")
     land_feed(spark, data_dir, f"{run}/landing")
     src = (
         spark.readStream.schema(tables.FEED_SCHEMA)
-        .option("maxFilesPerTrigger", 8)
         .parquet(f"{run}/landing/*/*.parquet")
     )
+    on_time = F.col("received_at") <= F.col("sampled_at") + F.expr("interval 10 minutes")
     samples = (
-        src.where((F.col("seq") >= 3) & tx.line_is_valid("line"))
+        src.where((F.col("seq") >= 3) & tx.line_is_valid("line") & on_time)
         .withWatermark("sampled_at", "10 minutes")
         .dropDuplicatesWithinWatermark(["recording_id", "seq"])
         .select("recording_id", "sampled_at", tx.line_channels("line").alias("channels"))

@@ -123,7 +123,7 @@ def test_cardinality_estimate(spark, sf001, odd):
             if n <= 24:
                 assert got[c] == n
             else:
-                assert abs(got[c] - n) <= 0.05 * n * 3, (c, got[c], n)
+                assert abs(got[c] - n) <= 0.05 * n, (c, got[c], n)
                 assert got[c] > 24
 
 

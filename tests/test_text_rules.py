@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from signalframe.functions import text as tx
 from signalframe.operators import ingest as ing
 from signalframe.sources import tables
 
@@ -99,3 +100,12 @@ def test_folder_reader_round_trip(spark):
         ("S00000001_R01.csv", 2, 21.0),
         ("S00000002_R01.csv", 0, 64.0),
     ]
+
+
+def test_very_long_runs_of_lines_and_fields(spark):
+    """Made-up texts: many empty lines at the end, and a line of many fields."""
+    wide = ",".join(["1.5"] * 10_000)
+    df = spark.createDataFrame([("a\nb" + "\n" * 100_000, wide), ("\r\n" * 100_000, wide + ",x")], "content string, line string")
+    rows = df.select(tx.text_lines("content").alias("lines"), tx.line_is_valid("line").alias("valid")).collect()
+    assert [r["lines"] for r in rows] == [["a", "b"], []]
+    assert [r["valid"] for r in rows] == [True, False]
