@@ -111,14 +111,18 @@ FROM files GROUP BY path
 
 
 def recording_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current files with their size in bytes and their number of lines."""
-    f = tables.current_files(spark, data_dir)
-    return f.select(
+    """Current files with their size in bytes and their number of lines.
+
+    Both are taken before the latest version is chosen, so no text is shuffled.
+    """
+    facts = tables.read_deliveries(spark, data_dir).select(
         "path",
         "split",
+        "modified_at",
         tx.utf8_length("content").alias("n_bytes"),
         F.size(tx.text_lines("content")).cast("bigint").alias("n_lines"),
     )
+    return tables.latest_versions(facts).drop("modified_at")
 
 
 RECORDING_SCAN_SQL = (
@@ -130,9 +134,14 @@ RECORDING_SCAN_SQL = (
 
 
 def header_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age of every current file, read from line 1; null when it does not parse."""
-    f = tables.current_files(spark, data_dir)
-    return f.select("path", "split", tx.header_age(tx.text_lines("content")).alias("age"))
+    """Age of every current file, read from line 1; null when it does not parse.
+
+    The age is read before the latest version is chosen, so no text is shuffled.
+    """
+    ages = tables.read_deliveries(spark, data_dir).select(
+        "path", "split", "modified_at", tx.header_age(tx.text_lines("content")).alias("age")
+    )
+    return tables.latest_versions(ages).drop("modified_at")
 
 
 HEADER_LABEL_SQL = "WITH " + CURRENT_FILES_SQL + "SELECT path, split, age FROM headed"
@@ -349,10 +358,10 @@ def duplicate_content_check(spark: SparkSession, data_dir: str) -> DataFrame:
     combines map-side: a content shared by a third of all files still leaves
     each task one partial row. Equal digest and length stand for equal bytes.
     """
-    f = tables.current_files(spark, data_dir).where(F.length("content") > 0)
-    keyed = f.select(
-        "path", "split", F.sha2("content", 256).alias("digest"), tx.utf8_length("content").alias("n_bytes")
+    digests = tables.read_deliveries(spark, data_dir).select(
+        "path", "split", "modified_at", F.sha2("content", 256).alias("digest"), tx.utf8_length("content").alias("n_bytes")
     )
+    keyed = tables.latest_versions(digests).drop("modified_at").where(F.col("n_bytes") > 0)
     groups = (
         keyed.groupBy("digest", "n_bytes")
         .agg(F.count(F.lit(1)).alias("n_paths"), F.min("path").alias("first_path"))

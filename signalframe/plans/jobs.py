@@ -47,12 +47,17 @@ class Prepared:
 
 
 def write_samples(spark: SparkSession, data_dir: str, file_cap: int | None = tx.FILE_CAP, name: str = "samples") -> DataFrame:
-    """Ingest both folders and write the samples table partitioned by split.
+    """Ingest the delivered files of both splits and write their samples table."""
+    return write_file_samples(spark, tables.current_files(spark, data_dir), file_cap, name)
+
+
+def write_file_samples(spark: SparkSession, files: DataFrame, file_cap: int | None = tx.FILE_CAP, name: str = "samples") -> DataFrame:
+    """Ingest current ``files`` and write the samples table partitioned by split.
 
     The table keeps ``valid_rank`` (position among the file's valid lines)
     for the exact per-label cap.
     """
-    parsed = ing.parse_recordings(tables.current_files(spark, data_dir), file_cap)
+    parsed = ing.parse_recordings(files, file_cap)
     samples = ing.explode_samples(parsed, with_rank=True)
     return workspace.write_table(samples, workspace.run_folder(spark, name), ("split",))
 
@@ -120,10 +125,11 @@ class TreeJob:
 
 
 def fit_tree_job(
-    spark: SparkSession, data_dir: str, include_eval_in_index: bool = True, seed: int = md.SEED, **overrides
+    spark: SparkSession, data_dir: str, include_eval_in_index: bool = True, seed: int = md.SEED,
+    samples: DataFrame | None = None, **overrides
 ) -> TreeJob:
     """Deep regression tree on age (no offset), categorical channels at 24 values."""
-    p = prepare(spark, data_dir, offset=0.0)
+    p = prepare(spark, data_dir, offset=0.0, samples=samples)
     # A live or corrected sample can hold a value that no indexed one has; it must not stop a stream.
     indexer = md.fit_indexer(fit_scope(p, include_eval_in_index), md.INDEX_LIMITS["tree_regressor"], "keep")
     model = md.fit_with_stage("tree_regressor", p.train, indexer, seed, **overrides)
@@ -244,6 +250,19 @@ def forest_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.metric_report(job.predictions, "forest_classifier")
 
 
+def folder_age_job(spark: SparkSession, folder: str, name: str = "tree_regressor") -> DataFrame:
+    """RMSE and MAE of an age job on the text files ``train/*.csv`` and ``eval/*.csv`` under ``folder``.
+
+    ``name`` is ``tree_regressor``, ``logistic`` or ``forest_classifier``.
+    """
+    samples = write_file_samples(spark, tables.folder_files(spark, folder))
+    if name == "tree_regressor":
+        predictions = fit_tree_job(spark, folder, samples=samples).predictions
+    else:
+        predictions = fit_classifier_job(spark, folder, name, prepare(spark, folder, classes_only=True, samples=samples)).predictions
+    return ev.metric_report(predictions, name)
+
+
 def forest_channel_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, the split importance of the forest age job (importances sum to 1).
 

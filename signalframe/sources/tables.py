@@ -100,3 +100,16 @@ def read_recording_files(spark: SparkSession, path: str, split: str) -> DataFram
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
     )
+
+
+def folder_files(spark: SparkSession, folder: str, splits: tuple[str, ...] = SPLITS) -> DataFrame:
+    """The recordings ``train/*.csv`` and ``eval/*.csv`` under ``folder``, with paths relative to it.
+
+    A folder holds one version of each file, so no version has to be chosen.
+    """
+    name = F.element_at(F.split("path", "/"), -1)
+    parts = [read_recording_files(spark, f"{folder.rstrip('/')}/{s}/*.csv", s) for s in splits]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("path", F.concat_ws("/", "split", name))

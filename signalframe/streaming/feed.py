@@ -7,8 +7,8 @@ the ``packets`` table (idempotent, see ``store``), and its header packets
 first copy of each ``(recording_id, seq)`` over all commits, joined with its
 recording's header age: a sample whose header has not arrived yet is held
 back simply by having no age, and appears once the header lands, however
-late. Scoring micro-batches score exactly the samples that became available
-in their commit, so each sample is scored once (see ``score_new``).
+late. Scoring micro-batches score the samples that became available in their
+commit, and again a sample whose earlier copy comes late (see ``score_new``).
 
 The windowed means with a watermark use Structured Streaming's own
 aggregation state, keyed by recording and minute.
@@ -37,7 +37,7 @@ SCORE_SCHEMA = T.StructType(
     [
         T.StructField("recording_id", T.StringType()),
         T.StructField("row_idx", T.LongType()),
-        T.StructField("age", T.DoubleType()),
+        T.StructField("received_at", T.TimestampType()),
         T.StructField("prediction", T.DoubleType()),
     ]
 )
@@ -90,10 +90,14 @@ def score_new(store: CommitStore, model: PipelineModel, commit: str) -> None:
     * lines first seen in this commit, of recordings whose header arrived in
       an earlier commit: only this commit's packets are parsed, and the
       earlier commits of their buckets are read for the key columns alone,
-      to drop lines seen before;
+      to drop lines seen before, unless the new copy was received earlier;
     * every line of recordings whose header arrives in this commit: their
       whole history is resolved, once per recording.
 
+    Each score keeps the ``received_at`` of its copy, and a copy that is not a
+    valid line has a null prediction, so that ``read_scores`` can let the
+    first copy decide. Copies received at the same instant count as repeats.
+
     Header lookups read the ``headers`` table (one row per recording and
     commit), not the packets. Only commits up to ``commit`` are read, so a
     re-run of the batch reproduces the same rows.
@@ -108,18 +112,39 @@ def score_new(store: CommitStore, model: PipelineModel, commit: str) -> None:
     known_before = feed_reports.header_ages(feed_reports.first_copies(headers.where(F.col("commit") < commit)))
     known_now = feed_reports.header_ages(feed_reports.first_copies(headers))
     arrived = known_now.join(known_before, "recording_id", "left_anti")
-    seen_before = packets.where(F.col("commit") < commit).select("recording_id", "seq")
-    new_lines = now.where(F.col("seq") >= 3).join(seen_before, ["recording_id", "seq"], "left_anti")
-    fresh = feed_reports.label_lines(new_lines, known_before).unionByName(
-        feed_reports.feed_samples(packets.join(arrived.select("recording_id"), "recording_id", "left_semi"))
+    columns = ["recording_id", "seq", "received_at", "line"]
+    seen = packets.where(F.col("commit") < commit).groupBy("recording_id", "seq").agg(F.min("received_at").alias("_seen"))
+    new_lines = (
+        now.join(known_before, "recording_id", "left_semi")
+        .join(seen, ["recording_id", "seq"], "left")
+        .where(F.col("_seen").isNull() | (F.col("received_at") < F.col("_seen")))
+    )
+    history = feed_reports.first_copies(packets.join(arrived, "recording_id", "left_semi"))
+    fresh = new_lines.select(*columns).unionByName(
+        history.withColumnRenamed("first_received_at", "received_at").select(*columns)
+    )
+    ok = tx.line_is_valid("line")
+    channels = F.when(ok, tx.line_channels("line")).otherwise(F.array_repeat(F.lit(0.0), tx.N_CHANNELS))
+    lines = fresh.where(F.col("seq") >= 3).select(
+        "recording_id", (F.col("seq") - 3).alias("row_idx"), "received_at", ok.alias("_ok"), array_to_vector(channels).alias("features")
     )
-    scored = model.transform(fresh.withColumn("features", array_to_vector(F.col("channels"))))
+    scored = model.transform(lines).withColumn("prediction", F.when(F.col("_ok"), F.col("prediction")))
     out = scored.select(*[f.name for f in SCORE_SCHEMA.fields], bucket_of().alias("bucket"))
     store.write(out, "scores", commit, ("bucket",))
 
 
 def read_scores(store: CommitStore) -> DataFrame:
-    return store.read("scores", SCORE_SCHEMA, (BUCKET,)).select(*[f.name for f in SCORE_SCHEMA.fields])
+    """One row per live sample: ``recording_id, row_idx, age, prediction``.
+
+    The copy received first decides on a sample, and the header received
+    first on its age, in whichever commits they came.
+    """
+    first = F.min_by(F.struct("prediction"), "received_at").getField("prediction")
+    scores = store.read("scores", SCORE_SCHEMA, (BUCKET,)).groupBy("recording_id", "row_idx").agg(first.alias("prediction"))
+    ages = feed_reports.header_ages(feed_reports.first_copies(store.read("headers", PACKET_SCHEMA, (BUCKET,))))
+    return scores.where(F.col("prediction").isNotNull()).join(ages, "recording_id").select(
+        "recording_id", "row_idx", "age", "prediction"
+    )
 
 
 def start_feed_stream(

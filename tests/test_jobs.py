@@ -11,6 +11,7 @@ from signalframe.operators import evaluation as ev
 from signalframe.operators import models as md
 from signalframe.plans import balance, jobs, trials
 from signalframe.plans.ingest import RECORDING_INGEST_SQL
+from signalframe.sources import tables
 
 from .oracle import duckdb_rows
 
@@ -42,6 +43,19 @@ def test_tree_job_and_breakdowns(spark, sf001):
         assert r.error == pytest.approx(r.estimated_age - r.age)
 
 
+def test_tree_job_from_a_folder_equals_the_tables(spark, sf0001, tmp_path):
+    for r in tables.current_files(spark, sf0001).collect():
+        target = tmp_path / r.path
+        target.parent.mkdir(exist_ok=True)
+        target.write_bytes((r.content or "").encode())
+    assert _metrics(jobs.folder_age_job(spark, str(tmp_path))) == pytest.approx(_metrics(jobs.tree_age_job(spark, sf0001)))
+
+
+def test_train_only_index_scores_every_eval_row(spark, sf0001):
+    got = _metrics(jobs.tree_job_train_only_index(spark, sf0001))
+    assert got["rmse"] >= got["mae"] > 0
+
+
 def test_tree_job_beats_mean(spark, sf001):
     m = _metrics(jobs.tree_age_job(spark, sf001))
     base = balance.mean_predictor_baseline(spark, sf001).first()

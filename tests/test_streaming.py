@@ -148,3 +148,15 @@ def test_feed_scoring_incremental_cases(spark):
     ]
     final = sorted((r.recording_id, r.row_idx) for r in feed_stream.current_samples(store).collect())
     assert final == [(g[0], g[1]) for g in got]
+
+    # Copies received before all others arrive last: a sample of "a", a broken one, and both headers.
+    spark.createDataFrame(
+        [pkt("a", 4, line(15), -1), pkt("a", 6, "1,2,x", -1), pkt("a", 0, "# Age = 31", -1), pkt("c", 0, "# Age = 45", -1)],
+        tables.FEED_SCHEMA,
+    ).coalesce(1).write.parquet(f"{run}/landing/chunk-3")
+    feed_stream.start_feed_stream(spark, f"{run}/landing", store, f"{run}/checkpoint", model).awaitTermination()
+    batch = model.transform(feed_stream.current_samples(store).withColumn("features", array_to_vector("channels")))
+    columns = ["recording_id", "row_idx", "age", "prediction"]
+    want = sorted(map(tuple, batch.select(*columns).collect()))
+    assert sorted(map(tuple, feed_stream.read_scores(store).select(*columns).collect())) == want
+    assert [w[:3] for w in want] == [("a", 0, 31.0), ("a", 1, 31.0), ("a", 4, 31.0), ("b", 0, 50.0), ("b", 1, 50.0), ("c", 0, 45.0)]
