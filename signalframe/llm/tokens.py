@@ -24,7 +24,7 @@ WORD_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 TRAILING = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
 #: Words kept per Python worker, about 150 bytes each; beyond it the cache starts anew.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 350_000
 
 
 def tokenizer_file(path: str | None = None) -> str:
