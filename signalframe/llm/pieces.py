@@ -1,21 +1,23 @@
-"""Encode texts into vocabulary pieces along the best-scoring path, giant texts in parallel.
-
-A segmentation's score is the sum of its pieces' scores, so the best one is a
-longest path, and a stretch of text acts on scores as a matrix over the
-max-plus semiring: entry ``[i, j]`` is the best score from the first piece
-border ``i`` characters into the stretch to one ``j`` characters past its
-end. Matrices of neighbouring chunks combine associatively. Once the borders
-between chunks are known, each chunk finds its own pieces.
-
-Pieces do not continue over a space, so inside a chunk each word is encoded
-once and then looked up; the matrix only deals with the words at its ends.
+"""Encode texts into a byte-pair model's pieces, exactly as the model does, giant texts in parallel.
+
+Pieces are the model's encoding of a text just when each two neighbours are
+the model's encoding of what they spell. So the encoding is the one path of
+fitting neighbours through the text, and a stretch of text acts on it as a
+matrix over the max-plus semiring: entry ``[i, j]`` is 0 if such a path leads
+from the ``i``-th piece that can lie across its start to the ``j``-th that can
+lie across its end, else minus infinity. Matrices of neighbouring chunks
+combine associatively. Once the pieces across the borders are known, each
+chunk encodes what lies between them.
+
+Pieces do not continue over a space after a word, so each word is encoded once
+and then looked up; the matrix only deals with the words at a chunk's ends.
 """
 
 from __future__ import annotations
 
-import math
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import filterfalse, groupby
@@ -32,11 +34,13 @@ SPACE = "▁"
 MARK_IN_TEXT = "\udc81"
 #: Characters per chunk; longer texts are divided.
 CHUNK_CHARS = 32_768
-#: Words kept per Python worker.
+#: Words kept per Python worker, and pairs of pieces.
 CACHED_WORDS = 700_000
-#: Score of one character outside the vocabulary, written as bytes.
-BYTES_SCORE = -30.0
-WORD = re.compile(f"{SPACE}?[^{SPACE}\n]+|{SPACE}|\n")
+CACHED_PAIRS = 200_000
+#: No piece lies across the ends of these: a word with the spaces before it, other spaces, and characters that only stand alone.
+ALONE = frozenset(("\n", MARK_IN_TEXT))
+WORD = re.compile(f"{SPACE}*[^{SPACE}\n{MARK_IN_TEXT}]+|{SPACE}+|\n|{MARK_IN_TEXT}")
+WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}|\n|{MARK_IN_TEXT}")
 
 
 def model_file(path: str | None = None) -> str:
@@ -45,74 +49,41 @@ def model_file(path: str | None = None) -> str:
 
 
 class PieceModel:
-    """Vocabulary pieces with scores: the negative logarithm of a piece's rank, as frequent pieces rank first."""
+    """A byte-pair model whose pieces hold no space after a word and no line end."""
 
     def __init__(self, path: str):
         import sentencepiece
-        from tokenizers import Tokenizer
-        from tokenizers.models import Unigram
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
-        size = model.get_piece_size()
-        self.text = [model.id_to_piece(i) for i in range(size)]
-        self.bytes = {int(self.text[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
-        plain = [i for i in range(size) if not (i in self.byte_of or model.is_control(i) or model.is_unknown(i) or SPACE in self.text[i][1:] or "\n" in self.text[i])]
-        ranked = sorted(plain, key=lambda i: (-model.get_score(i), i))
-        self.pieces = {self.text[i]: (i, -math.log(rank + 2)) for rank, i in enumerate(ranked)}
+
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        size = self.model.get_piece_size()
+        text = [self.model.id_to_piece(i) for i in range(size)]
+        self.bytes = {int(text[i][3:5], 16): i for i in range(size) if self.model.is_byte(i)}
+        byte_of = {i: b for b, i in self.bytes.items()}
+        self.pieces = {t: i for i, t in enumerate(text) if not (i in byte_of or self.model.is_control(i) or self.model.is_unknown(i))}
+        if len(self.bytes) < 256 or any("\n" in t or SPACE in t.lstrip(SPACE) for t in self.pieces):
+            raise ValueError(f"{path}: needs a piece for every byte, and none across words or lines")
         self.longest = max(map(len, self.pieces))
-        self.as_bytes = [
-            bytes((self.byte_of[i],)) if i in self.byte_of else t.replace(SPACE, " ").encode() for i, t in enumerate(self.text)
-        ]
-        self.piece_ids = np.array([i for i, _ in self.pieces.values()], dtype="<u4")
-        self.search = Tokenizer(Unigram([*((t, x) for t, (_, x) in self.pieces.items()), ("\n", -100.0)], len(self.pieces), False))
+        self.as_bytes = [bytes((byte_of[i],)) if i in byte_of else t.replace(SPACE, " ").encode() for i, t in enumerate(text)]
         self.words: dict[str, bytes] = {}
-
-    def steps(self, text: str, at: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
-        """Pieces that can begin at ``at``: the position after them, their score and ids."""
-        single = False
-        for end in range(at + 1, min(len(text), at + self.longest) + 1):
-            if found := self.pieces.get(text[at:end]):
-                single |= end == at + 1
-                yield end, found[1], (found[0],)
-        if not single:
-            char = SPACE if text[at] == MARK_IN_TEXT else text[at].replace(SPACE, " ")
-            yield at + 1, BYTES_SCORE, tuple(self.bytes[b] for b in char.encode())
-
-    def best(self, text: str, begin: int, end: int) -> tuple[float, bytes]:
-        """Score and packed ids of the best path from ``begin`` to ``end``; ties take the shorter last piece."""
-        best: dict[int, tuple[float, int, tuple[int, ...]]] = {begin: (0.0, begin, ())}
-        for at in range(begin, end):
-            if at in best:
-                for to, score, ids in self.steps(text, at):
-                    if to <= end and (to not in best or best[at][0] + score >= best[to][0]):
-                        best[to] = best[at][0] + score, at, ids
-        if end not in best:
-            return -math.inf, b""
-        parts, at = [], end
-        while at > begin:
-            parts.append(best[at][2])
-            at = best[at][1]
-        return best[end][0], np.array([i for p in reversed(parts) for i in p], dtype="<u4").tobytes()
+        self.pairs: dict[tuple[str, str], bool] = {}
 
     def learn(self, words: set[str]) -> None:
-        """Encode new words, those of known characters with the library's own search for the best path."""
-        known = [w for w in words if self.pieces.keys() >= set(w)]
-        for i in range(0, len(known), 2_000):
-            part = known[i : i + 2_000]
-            found = np.array(self.search.encode("\n".join(part)).ids)
-            ends = [*np.flatnonzero(found == len(self.piece_ids)).tolist(), len(found)]
-            found[ends[:-1]] = 0
-            data, at = self.piece_ids[found].tobytes(), 0
-            for w, end in zip(part, ends, strict=True):
-                self.words[w] = data[4 * at : 4 * end]
-                at = end + 1
-        for w in words.difference(known):
-            self.words[w] = self.best(w, 0, len(w))[1]
+        """Encode new words by the model, many per call, kept apart by line ends."""
+        for mark in words & ALONE:
+            char = SPACE if mark == MARK_IN_TEXT else mark
+            self.words[mark] = np.array([self.bytes[b] for b in char.encode()], dtype="<u4").tobytes()
+        plain = list(words - ALONE)
+        for i in range(0, len(plain), 2_000):
+            part = plain[i : i + 2_000]
+            # The model puts a space before the first line end.
+            found = np.array(self.model.encode("\n" + "\n".join(part))[1:], dtype="<u4")
+            ends = [*(4 * np.flatnonzero(found == self.bytes[10])).tolist(), 4 * len(found)]
+            data = found.tobytes()
+            for w, start, end in zip(part, ends, ends[1:], strict=False):
+                self.words[w] = data[start + 4 : end]
 
     def encode(self, text: str) -> bytes:
-        """Packed ids of the best path over whole words."""
+        """Packed ids of a marked text."""
         words = WORD.findall(text)
         new = set(filterfalse(self.words.__contains__, words))
         if new:
@@ -122,36 +93,76 @@ class PieceModel:
             self.learn(new)
         return b"".join(map(self.words.__getitem__, words))
 
-    def transfer(self, text: str, size: int) -> np.ndarray:
-        """The max-plus matrix of the first ``size`` characters of ``text``; what follows is looked at, not covered."""
+    def fits(self, a: str, b: str) -> bool:
+        """Whether the model encodes ``a + b`` as the pieces ``a`` and ``b``; ``a`` may be empty."""
+        if b in ALONE:
+            return True
+        a = "" if a in ALONE else a
+        known = self.pairs.get((a, b))
+        if known is None:
+            if len(self.pairs) >= CACHED_PAIRS:
+                self.pairs.clear()
+            ids = [i for t in (a, b) if t for i in ([self.pieces[t]] if t in self.pieces else map(self.bytes.get, t.encode()))]
+            known = self.pairs[a, b] = self.model.encode("\n" + a + b)[2:] == ids
+        return known
+
+    def across(self, text: str, at: int) -> list[tuple[int, int]]:
+        """Start and end of each piece that can hold the character before ``at``; at 0, an empty one."""
+        if not at:
+            return [(0, 0)]
         n = self.longest
-        best = np.full((n, size + n), -np.inf)
-        first, last = text.find(SPACE, n, size), text.rfind(SPACE, 0, size)
-        for i in range(min(n, size + n)):
-            best[i, i] = 0.0
-        skip = (first, last) if 0 <= first < last else None
-        at = 0
-        while at < size:
-            if skip and at == skip[0]:
-                # What lies between adds the same to every path.
-                at = skip[1]
-                best[:, at] = best[:, skip[0]]
-            column = best[:, at]
-            for to, score, _ in self.steps(text, at):
-                np.maximum(best[:, to], column + score, out=best[:, to])
+        spans = ((i, j) for i in range(max(0, at - n), at) for j in range(at, min(len(text), i + n) + 1))
+        return [(i, j) for i, j in spans if j == i + 1 or text[i:j] in self.pieces]
+
+    def transfer(self, text: str, begin: int, end: int) -> np.ndarray:
+        """The max-plus matrix of ``text[begin:end]``; ``longest`` characters around it are looked at, where there are any."""
+        starts, goals = self.across(text, begin), {span: j for j, span in enumerate(self.across(text, end))}
+        out = np.full((len(starts), len(goals)), -np.inf, dtype=np.float16)
+        # Pieces that end at a position, each with the starts that lead to it as bits.
+        ended: dict[int, dict[str, int]] = {}
+
+        def reach(i: int, j: int, bits: int) -> None:
+            if j >= end:
+                out[[k for k in range(len(starts)) if bits >> k & 1], goals[i, j]] = 0.0
+            else:
+                there = ended.setdefault(j, {})
+                there[text[i:j]] = there.get(text[i:j], 0) | bits
+
+        for k, (i, j) in enumerate(starts):
+            reach(i, j, 1 << k)
+        first = WORD_START.search(text, begin, end)
+        last = max(text.rfind(c, begin, end) for c in (SPACE, *ALONE))
+        while last > begin and text[last] == SPACE == text[last - 1]:
+            last -= 1
+        at = begin
+        while at < end:
+            before = ended.pop(at, None)
+            if first and at == first.start() < last:
+                # Whatever lies between two starts of words has one encoding.
+                bits = 0
+                for x in (before or {}).values():
+                    bits |= x
+                at, before = last, {"": bits}
+            if before:
+                for j in range(at + 1, min(len(text), at + self.longest) + 1):
+                    piece = text[at:j]
+                    if j == at + 1 or piece in self.pieces:
+                        bits = 0
+                        for a, x in before.items():
+                            if x & ~bits and self.fits(a, piece):
+                                bits |= x
+                        if bits:
+                            reach(at, j, bits)
             at += 1
-        return best[:, size : size + n]
+        return out
 
-    def between(self, text: str, begin: int, end: int) -> bytes:
-        """Packed ids of the best path from ``begin`` to ``end``, by words where possible."""
-        first, last = text.find(SPACE, begin, end), text.rfind(SPACE, begin, end)
-        if not 0 <= first < last:
-            return self.best(text, begin, end)[1]
-        return self.best(text, begin, first)[1] + self.encode(text[first:last]) + self.best(text, last, end)[1]
+    def between(self, text: str, begin: int, end: int, enter: int, leave: int) -> bytes:
+        """Packed ids from the ``enter``-th piece across ``begin`` to the ``leave``-th across ``end``, the first not included."""
+        return self.encode(text[self.across(text, begin)[enter][1] : self.across(text, end)[leave][1]])
 
-    def decode(self, ids: bytes) -> bytes:
-        """UTF-8 text of packed ids, as ``marked`` was given it."""
-        return b"".join(map(self.as_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def decode(self, ids: bytes, first: bool = True) -> bytes:
+        """UTF-8 text of packed ids, without the space that the model puts before a text's ``first`` piece."""
+        return b"".join(map(self.as_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))[first:]
 
 
 @lru_cache(maxsize=2)
@@ -170,14 +181,14 @@ def compose(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def borders(matrices: list[np.ndarray]) -> list[int]:
-    """How far the best path's pieces reach past the end of each chunk but the last.
+    """Which of its possible pieces lies across the end of each chunk but the last.
 
     Products over the chunks that follow each border are built from the end,
     then the path is fixed from the start.
     """
     if len(matrices) < 2:
         return []
-    after = [matrices[-1][:, :1]]  # the path ends with the text
+    after = [matrices[-1].max(axis=1, keepdims=True)]  # the path ends with the text
     for matrix in matrices[-2:0:-1]:
         after.append(compose(matrix, after[-1]))
     state, out = 0, []
@@ -194,9 +205,11 @@ ENCODED = "_id long, chunk int, ids binary"
 def encode_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", model: str | None = None) -> DataFrame:
     """Encode every text: ``key``, ``chunk`` and its packed 32-bit ``ids``.
 
-    Texts of up to 32,768 characters are one chunk 0; longer ones have more,
-    whose ids follow each other. A null or empty text has one chunk without
-    ids. ``key`` must be unique and not null.
+    The ids are the model's own, save that a space mark in the text itself is
+    written as bytes, so that it does not come back as a space. Texts of up to
+    32,768 characters are one chunk 0; longer ones have more, whose ids follow
+    each other. A null or empty text has one chunk without ids. ``key`` must
+    be unique and not null.
     """
     path = model_file(model)
     docs = docs.select(F.col(key).cast("long").alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
@@ -207,37 +220,47 @@ def encode_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", mode
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
-                ids = [m.encode(marked(t)) for t in part.column(1).to_pylist()]
+                ids = [m.encode(marked(" " + t)) if t else b"" for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([0] * len(ids), pa.int32()), pa.array(ids, pa.binary())], ["_id", "chunk", "ids"])
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ahead = piece_model(path).longest
+        around = piece_model(path).longest
         for batch in batches:
             for name, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                body = " " + body
                 for n, at in enumerate(range(0, len(body), CHUNK_CHARS)):
                     size = min(CHUNK_CHARS, len(body) - at)
-                    row = [[name], [n], [size], [body[at : at + size + ahead]]]
+                    row = [[name], [n], [size], [body[max(0, at - around) : at + size + around]]]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, (pa.int64(), pa.int32(), pa.int32(), pa.string()))], ["_id", "chunk", "size", "body"])
 
+    def stretches(batch: pa.RecordBatch, around: int) -> Iterator[tuple[str, int, int]]:
+        """Each chunk's marked text, and where in it the chunk begins and ends."""
+        for n, size, body in zip(*(batch.column(c).to_pylist() for c in ("chunk", "size", "body")), strict=True):
+            begin = around if n else 0
+            yield marked(body), begin, begin + size
+
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = piece_model(path)
         for batch in batches:
-            found = [m.transfer(marked(b), n).tobytes() for b, n in zip(batch.column("body").to_pylist(), batch.column("size").to_pylist(), strict=True)]
+            found = [m.transfer(*x).tobytes() for x in stretches(batch, m.longest)]
             yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("chunk"), pa.array(found, pa.binary())], ["_id", "chunk", "matrix"])
 
     def fix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns), strict=True))
         for name, group in groupby(rows, key=lambda r: r[0]):
-            chain = [np.frombuffer(r[2]) for r in group]
-            reach = [0, *borders([x.reshape(math.isqrt(len(x)), -1) for x in chain]), 0]
-            columns = [[name] * len(chain), range(len(chain)), reach[:-1], reach[1:]]
+            chain, width = [], 1
+            for r in group:
+                chain.append(np.frombuffer(r[2], np.float16).reshape(width, -1))
+                width = chain[-1].shape[1]
+            across = [0, *borders(chain), 0]
+            columns = [[name] * len(chain), range(len(chain)), across[:-1], across[1:]]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.int32()] * 3))], ["_id", "chunk", "enter", "leave"])
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = piece_model(path)
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("body", "size", "enter", "leave"))
-            ids = [m.between(marked(b), enter, size + leave) for b, size, enter, leave in zip(*columns, strict=True)]
+            pieces = zip(batch.column("enter").to_pylist(), batch.column("leave").to_pylist(), strict=True)
+            ids = [m.between(*x, *p) for x, p in zip(stretches(batch, m.longest), pieces, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("chunk"), pa.array(ids, pa.binary())], ["_id", "chunk", "ids"])
 
     short = docs.where(~giant).mapInArrow(encode, ENCODED)
@@ -249,14 +272,27 @@ def encode_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", mode
     return short.unionByName(chunks.join(fixed, ["_id", "chunk"]).mapInArrow(trace, ENCODED)).withColumnRenamed("_id", key)
 
 
+def joined_crc(first: int, second: int, size: int) -> int:
+    """CRC-32 of two byte strings in a row, from the CRC-32 of each and the second one's size."""
+    zeros = bytes(size)
+    return zlib.crc32(zeros, first) ^ zlib.crc32(zeros) ^ second
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all ``documents`` and decode them again: one row per document.
 
     ``n_pieces`` counts the ids and ``decoded_chars`` the code points that they
-    decode to.
+    decode to. ``ids_crc32`` is the CRC-32 of the ids as little-endian 32-bit
+    integers, ``decoded_crc32`` that of the decoded text in UTF-8.
     """
     path = model_file()
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return decoded_pieces(encode_pieces(docs), path)
+
+
+def decoded_pieces(encoded: DataFrame, path: str) -> DataFrame:
+    """Counts and checksums of the ids in ``encoded`` and of their text, as ``encoded_documents`` describes them."""
+    names = ["doc_id", "chunk", "pieces", "chars", "size", "ids_crc", "text_crc"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = piece_model(path)
@@ -264,10 +300,28 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
                 ids = part.column("ids").to_pylist()
-                columns = [[len(x) // 4 for x in ids], [len(m.decode(x).decode()) for x in ids]]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", "pieces", "chars"]
-                )
+                texts = [m.decode(x, n == 0) for x, n in zip(ids, part.column("chunk").to_pylist(), strict=True)]
+                columns = [[len(x) // 4 for x in ids], [len(t.decode()) for t in texts], map(len, texts), map(zlib.crc32, ids), map(zlib.crc32, texts)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("chunk"), *(pa.array(c, pa.int64()) for c in columns)], names)
 
-    decoded = encode_pieces(docs).mapInArrow(decode, "doc_id long, pieces long, chars long")
-    return decoded.groupBy("doc_id").agg(F.sum("pieces").alias("n_pieces"), F.sum("chars").alias("decoded_chars"))
+    def table(rows: list[tuple[int, ...]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], out)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        found = []
+        for name, group in groupby(rows, key=lambda r: r[0]):
+            n_pieces = n_chars = ids_crc = text_crc = 0
+            for _, _, pieces, chars, size, ids, text in group:
+                n_pieces, n_chars = n_pieces + pieces, n_chars + chars
+                ids_crc, text_crc = joined_crc(ids_crc, ids, 4 * pieces), joined_crc(text_crc, text, size)
+            found.append((name, n_pieces, n_chars, ids_crc, text_crc))
+            if len(found) == 10_000:
+                yield table(found)
+                found = []
+        if found:
+            yield table(found)
+
+    out = ["doc_id", "n_pieces", "decoded_chars", "ids_crc32", "decoded_crc32"]
+    decoded = encoded.mapInArrow(decode, "doc_id long, chunk int, " + ", ".join(f"{c} long" for c in names[2:]))
+    return decoded.repartition("doc_id").sortWithinPartitions("doc_id", "chunk").mapInArrow(join, ", ".join(f"{c} long" for c in out))

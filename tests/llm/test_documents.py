@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -146,18 +147,32 @@ def test_quality_on_held_out_documents(spark, docs, empty, sf001):
     assert quality.score_quality(empty, None).count() == 0
 
 
-def test_chunked_pieces_score_as_whole_texts(docs, empty, monkeypatch):
+def test_pieces_are_the_models_own():
     model = pieces.piece_model(pieces.model_file())
-    for text in ("the singing " * 9, "nospacesinthistext" * 6, "é▁\n字 a  b" * 8):
-        body = pieces.marked(text)
-        whole = model.best(body, 0, len(body))[0]
-        chunks = [(body[i : i + 20 + model.longest], min(20, len(body) - i)) for i in range(0, len(body), 20)]
-        reach = [0, *pieces.borders([model.transfer(*c) for c in chunks]), 0]
-        parts = [(b, reach[i], n + reach[i + 1]) for i, (b, n) in enumerate(chunks)]
-        assert sum(model.best(*p)[0] for p in parts) == pytest.approx(whole)
-        assert model.decode(b"".join(model.between(*p) for p in parts)).decode() == text
+    for text in ("the cat sat", " the  cat\nsat ", "\n\n a", "don't  stop... 1234\t字é", LONG):
+        assert np.frombuffer(model.encode(pieces.marked(" " + text)), "<u4").tolist() == model.model.encode(text)
+
+
+def test_chunked_pieces_are_those_of_whole_texts(docs, empty, monkeypatch):
+    model = pieces.piece_model(pieces.model_file())
+    rng = np.random.default_rng(0)
+    random = ["".join(rng.choice(list(letters), 150)) for letters in ("ab", "the in", "aeinrst", " .=", "é字\n▁ x") for _ in range(10)]
+    for text in ("the singing " * 9, "nospacesinthistext" * 6, "é▁\n字 a  b" * 8, "x" * 99, " " * 99, *random):
+        body, n = pieces.marked(" " + text), model.longest
+        chunks = [(body[max(0, i - n) : i + 20 + n], n if i else 0, (n if i else 0) + min(20, len(body) - i)) for i in range(0, len(body), 20)]
+        across = [0, *pieces.borders([model.transfer(*c) for c in chunks]), 0]
+        parts = [model.between(*c, across[i], across[i + 1]) for i, c in enumerate(chunks)]
+        assert b"".join(parts) == model.encode(body)
+        assert model.decode(b"".join(parts)).decode() == text
+        if "▁" not in text:
+            assert np.frombuffer(b"".join(parts), "<u4").tolist() == model.model.encode(text)
     monkeypatch.setattr(pieces, "CHUNK_CHARS", 100)
-    rows = sorted(tuple(r) for r in pieces.encode_pieces(docs).collect())
+    encoded = pieces.encode_pieces(docs)
+    rows = sorted(tuple(r) for r in encoded.collect())
+    sums = {r["doc_id"]: r for r in pieces.decoded_pieces(encoded, pieces.model_file()).collect()}
     for i, t in enumerate(TEXTS):
-        assert model.decode(b"".join(bytes(r[2]) for r in rows if r[0] == i * 7)).decode() == (t or "")
+        ids = b"".join(bytes(r[2]) for r in rows if r[0] == i * 7)
+        assert np.frombuffer(ids, "<u4").tolist() == model.model.encode(t or "")
+        assert model.decode(ids).decode() == (t or "")
+        assert tuple(sums[i * 7])[1:] == (len(ids) // 4, len(t or ""), zlib.crc32(ids), zlib.crc32((t or "").encode()))
     assert pieces.encode_pieces(empty).count() == 0
