@@ -2,7 +2,8 @@
 
 A line that very many different documents of one site carry is boilerplate.
 The cross-document rule removes such lines and rejects the documents that
-have little else.
+have little else. Near copies of a text are one document there: they share its
+lines because they are copies, and deduplication is to keep one of them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe import workspace
+from signalframe.llm.ngram_join import ngram_components
 from signalframe.llm.shingles import windows, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -27,6 +29,9 @@ LINE_SHARE = 0.01
 LINE_DOCUMENTS = 10
 #: A document is depleted when less than this share of its words is left.
 MIN_SHARE_LEFT = 0.3
+#: Near copies: word n-grams of this size are alike to this percentage.
+COPY_NGRAM = 5
+COPY_PERCENT = 80
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -86,8 +91,8 @@ def apply_line_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", s
 
     ``base_failed``: fewer than 50 words, or over half of them in 3-word
     windows that the text repeats. Other documents are kept unless removing
-    boilerplate lines depletes them. Exact copies of a text count as one
-    document when lines are counted, as they are for deduplication to deal
+    boilerplate lines depletes them. Exact and near copies of a text count as
+    one document when lines are counted, as they are for deduplication to deal
     with. Rows without a site form a site of their own; a null or empty text
     has no words and fails. ``key`` must be unique and not null.
     """
@@ -99,15 +104,19 @@ def apply_line_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     lines = counted.select("_id", site_key, "_copy", F.explode(F.arrays_zip("_lines", "_sizes")).alias("_l")).select(
         "_id", "_site", "_copy", F.col("_l._lines").alias("_line"), F.col("_l._sizes").alias("_size")
     )
-    frequent = (
-        lines.groupBy("_site", "_line")
-        .agg(F.count_distinct("_copy").alias("_n"))
-        .where(F.col("_n") > LINE_DOCUMENTS)
-        .join(limits, "_site")
-        .where(F.col("_n") > F.col("_limit"))
-        .select("_site", "_line")
-    )
-    removed = lines.join(frequent, ["_site", "_line"]).groupBy("_id").agg(F.sum("_size").alias("_removed"))
+
+    def frequent(rows: DataFrame, document: str) -> DataFrame:
+        counts = rows.groupBy("_site", "_line").agg(F.count_distinct(document).alias("_n")).where(F.col("_n") > LINE_DOCUMENTS)
+        return counts.join(limits, "_site").where(F.col("_n") > F.col("_limit")).select("_site", "_line")
+
+    # Near copies can only lower a count, so only the documents with lines that are frequent without them are grouped.
+    suspected = workspace.reliable_checkpoint(lines.join(frequent(lines, "_copy"), ["_site", "_line"]).drop("_copy"))
+    if not suspected.isEmpty():
+        texts = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text")).join(suspected, "_id", "left_semi")
+        groups = ngram_components(texts, COPY_NGRAM, COPY_PERCENT, "_id", "_text").select("_id", "component_id")
+        suspected = workspace.reliable_checkpoint(suspected.join(groups, "_id"))
+        suspected = suspected.join(frequent(suspected, "component_id"), ["_site", "_line"])
+    removed = suspected.groupBy("_id").agg(F.sum("_size").alias("_removed"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.coalesce(F.col("_removed"), F.lit(0))
     return counted.join(removed, "_id", "left").select(

@@ -134,6 +134,20 @@ def test_line_rules_remove_boilerplate(spark, empty):
     assert line_rules.apply_line_rules(empty).count() == 0
 
 
+def test_line_rules_count_near_copies_once(spark):
+    def lines(name: str, n: int) -> str:
+        return "\n".join(" ".join(f"{name}{k}x{j}" for j in range(60)) for k in range(n))
+
+    # Each copy has one word changed in a long last line, so most of its words are in shared lines.
+    rows = [(i, lines("text", 5) + "\n" + " ".join(f"end{j}" for j in range(30)) + f" copy{i}", "s") for i in range(30)]
+    # Pages that share a menu but little else are no copies of each other.
+    rows += [(100 + i, lines("menu", 3) + "\n" + lines(f"own{i}x", 1), "s") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: r for r in line_rules.apply_line_rules(docs).collect()}
+    assert all(got[i]["kept"] and got[i]["n_words_left"] == got[i]["n_words"] for i in range(30))
+    assert not any(got[100 + i]["kept"] for i in range(20))
+
+
 def test_quality_on_held_out_documents(spark, docs, empty, sf001):
     table, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     known = table.join(labels, "doc_id")
