@@ -22,8 +22,6 @@ from signalframe.llm.page_text import url_host, url_path
 #: Curated rules: a host with its subdomains, then the start of a path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-#: Path segments in the tree; deeper ones do not count.
-DEPTH = 3
 #: A segment in a smaller share of its host's pages is variable, as is one with a digit.
 FIXED_SHARE = 0.01
 #: Branches merge with the one above them below this many standard errors of difference.
@@ -66,8 +64,8 @@ def page_labels(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> Da
 
 
 def _templates(pages: DataFrame) -> DataFrame:
-    """Add ``_branch``: the path's first segments, variable ones as ``*``, as an array."""
-    parts = F.slice(F.filter(F.split("path", "/"), lambda x: x != ""), 1, DEPTH)
+    """Add ``_branch``: the path's segments, variable ones as ``*``, as an array."""
+    parts = F.filter(F.split("path", "/"), lambda x: x != "")
     pages = pages.withColumn("_parts", F.transform(parts, lambda x: F.when(x.rlike("[0-9]"), F.lit("*")).otherwise(x)))
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("_pages"))
     fixed = (
@@ -101,7 +99,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str]) -> Da
     counts = levels.groupBy("host", F.slice("_branch", F.lit(1), F.col("_level")).alias("_node")).agg(
         F.sum("good").alias("_good"), F.count(F.lit(1)).alias("_n")
     )
-    # A host's branches: at most (1 / FIXED_SHARE + 1) ** DEPTH, and no more than it has labelled pages.
+    # A host's branches: at each level no more than it has labelled pages.
     tree = counts.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("_node", F.struct("_good", "_n")))).alias("_tree"))
     corpus = labelled.agg(F.avg("good")).first()[0]
     everywhere = F.lit(1.0 if corpus is None else float(corpus))

@@ -52,3 +52,12 @@ def test_url_verdicts(spark, pages):
     assert (got[2]["host"], got[3]["path"], got[2]["rule"]) == ("", "", None)
     none = url_templates.judge_urls(pages, labels.limit(0), url_templates.RULES)
     assert none.where("rule is null and verdict = 'block'").count() == 0
+
+
+def test_url_templates_reach_the_last_segment(spark):
+    rows = [(i, f"http://a.org/2024/05/12/{'news' if i % 2 else 'spam'}/{i}") for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    labels = spark.createDataFrame([(i, float(i % 2)) for i in range(100)], "page_id long, good double")
+    got = {r["page_id"]: (r["template"], r["verdict"]) for r in url_templates.judge_urls(pages, labels, {"net/": "block"}).collect()}
+    assert got[198] == ("/*/*/*/spam/*", "block")
+    assert got[199] == ("/*/*/*/news/*", "allow")
