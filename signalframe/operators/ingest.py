@@ -2,10 +2,9 @@
 
 The work is per file: each current file is one row, its text is split into
 lines by JVM string functions, and each sample line becomes one row by
-``posexplode``. Rows of a file stay in the task that holds the file, so
-ingest has no shuffle beyond the one that picks the latest version of each
-path; steps keyed by path afterwards (ranks within a file, per-file counts)
-reuse that partitioning without another exchange.
+``posexplode``. Rows of a file stay in the task that reads the file, so
+ingest has no shuffle; counts per file are combined in those tasks before they
+meet.
 
 Plan shape: the age is folded into the exploded array (a file without a
 parsable age explodes nothing) and the explode is ``posexplode_outer``;
@@ -25,7 +24,7 @@ Rules (strict, not best-effort):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions import text as tx
@@ -86,22 +85,10 @@ def checked_lines(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def explode_samples(parsed: DataFrame, with_rank: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per valid sample: ``path, split, row_idx, age, channels`` (+ ``carry``).
-
-    With ``with_rank`` a ``valid_rank`` column (0-based rank among the file's
-    valid lines) is added; it is what exact per-label caps count. The rank is
-    a window over ``path``, which the latest-version shuffle already
-    partitioned, so it only sorts within tasks.
-    """
+def explode_samples(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per valid sample: ``path, split, row_idx, age, channels`` (+ ``carry``)."""
     valid = checked_lines(parsed, carry).where(F.col("ok"))
-    out = valid.select(
-        "path", "split", "row_idx", "age", tx.line_channels("line").alias("channels"), *carry
-    )
-    if with_rank:
-        w = Window.partitionBy("path").orderBy("row_idx")
-        out = out.withColumn("valid_rank", (F.row_number().over(w) - 1).cast("int"))
-    return out
+    return valid.select("path", "split", "row_idx", "age", tx.line_channels("line").alias("channels"), *carry)
 
 
 def ingest(files: DataFrame, max_lines: int | None = tx.FILE_CAP) -> DataFrame:
@@ -128,45 +115,27 @@ def quarantine(parsed: DataFrame) -> DataFrame:
         .when(F.col("age").isNull(), F.lit("bad_age"))
         .when(F.col("n_body_lines") == 0, F.lit("no_samples"))
     )
-    file_rows = (
-        parsed.select("path", "split", file_reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .select(
-            "path",
-            "split",
-            F.lit(None).cast("int").alias("row_idx"),
-            "reason",
-            F.lit(None).cast("string").alias("line"),
-        )
-    )
-    line_rows = (
-        checked_lines(parsed)
-        .where(~F.col("ok"))
-        .select("path", "split", "row_idx", tx.reject_reason("line").alias("reason"), "line")
-    )
-    return file_rows.unionByName(line_rows)
+    # Exactly the files with a reason of their own have no line to explode, so one pass finds both kinds of rows.
+    rows = parsed.select("path", "split", file_reason.alias("_file"), F.posexplode_outer("body").alias("row_idx", "line"))
+    reason = F.when(F.col("line").isNull(), F.col("_file")).otherwise(tx.reject_reason("line"))
+    return rows.select("path", "split", F.col("row_idx").cast("int").alias("row_idx"), reason.alias("reason"), "line").where("reason is not null")
 
 
 def file_counts(parsed: DataFrame) -> DataFrame:
     """Per file: valid and rejected sample lines and valid samples with an artifact.
 
-    Every current file gets a row (zero counts when it has no lines). The
-    aggregation is keyed by path, as the data already is, so it needs no
-    exchange of the line rows.
+    Every current file gets a row (zero counts when it has no lines), with its
+    header facts. Lines are counted in the task that reads the file, so each text
+    is parsed once and no line is shuffled.
     """
+    facts = [c for c in parsed.columns if c != "body"]
     big = F.exists(tx.line_channels("line"), lambda x: F.abs(x) > F.lit(ARTIFACT_UV))
-    per = checked_lines(parsed).groupBy("path").agg(
+    lines = parsed.select(*facts, F.explode_outer("body").alias("line")).withColumn("ok", tx.line_is_valid("line"))
+    return lines.groupBy(*facts).agg(
         F.count(F.when(F.col("ok"), 1)).alias("n_valid"),
-        F.count(F.when(~F.col("ok"), 1)).alias("n_rejected"),
+        F.count(F.when(~F.col("ok") & F.col("line").isNotNull(), 1)).alias("n_rejected"),
         F.count(F.when(F.col("ok") & big, 1)).alias("n_artifact"),
     )
-    zero = F.lit(0).cast("bigint")
-    return parsed.join(per, "path", "left").select(
-        *parsed.columns,
-        F.coalesce("n_valid", zero).alias("n_valid"),
-        F.coalesce("n_rejected", zero).alias("n_rejected"),
-        F.coalesce("n_artifact", zero).alias("n_artifact"),
-    )
 
 
 def with_label(samples: DataFrame, offset: float = tx.AGE_OFFSET) -> DataFrame:

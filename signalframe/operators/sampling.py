@@ -23,14 +23,6 @@ LABEL_CAP = 100_000
 TRIAL_LABEL_CAP = 2_000
 
 
-def _rank_in_file(samples: DataFrame, rank: str | None) -> tuple[DataFrame, str]:
-    """A gap-free 0-based position of each sample within its file."""
-    if rank is not None and rank in samples.columns:
-        return samples, rank
-    w = Window.partitionBy("path").orderBy("row_idx")
-    return samples.withColumn("_rank", F.row_number().over(w) - 1), "_rank"
-
-
 def running_total(
     df: DataFrame, group: list[str], order: list[str], weight: str, partitions: int | None = None
 ) -> DataFrame:
@@ -59,27 +51,26 @@ def running_total(
     )
 
 
-def cap_per_label(
-    samples: DataFrame, cap: int = LABEL_CAP, label: str = "label", rank: str | None = "valid_rank"
-) -> DataFrame:
+def cap_per_label(samples: DataFrame, cap: int = LABEL_CAP, label: str = "label") -> DataFrame:
     """Keep the first ``cap`` samples of each label in ``(path, row_idx)`` order.
 
-    ``rank`` names a gap-free position of each sample within its file (as
-    ingest provides); without one it is computed per file. Plan: count
-    samples per file, a running total per label over that one-row-per-file
-    table (``running_total``, skew-proof), then keep
-    ``rank < cap - rows_before``. Smaller labels keep all rows; the result
-    does not depend on partitioning or input order.
+    Plan: count samples per file, then take a running total per label over that
+    one-row-per-file table (``running_total``, skew-proof). Files before the cap
+    are kept whole. In each label at most one file is cut by it, and only the
+    samples of those files are ranked. Smaller labels keep all rows; the result
+    does not depend on partitioning or input order. ``samples`` is read three
+    times, so it had better be a written table.
     """
-    samples, rank_col = _rank_in_file(samples, rank)
     per_file = samples.groupBy(label, "path").agg(F.count(F.lit(1)).alias("_n"))
     room = (
         running_total(per_file, [label], ["path"], "_n")
         .where(F.col("_before") < cap)
-        .select("path", (F.lit(cap) - F.col("_before")).alias("_room"))
+        .select("path", (F.lit(cap) - F.col("_before")).alias("_room"), "_n")
     )
-    kept = samples.join(room, "path").where(F.col(rank_col) < F.col("_room")).drop("_room")
-    return kept.drop("_rank") if rank_col == "_rank" else kept
+    whole = samples.join(room.where("_n <= _room").select("path"), "path", "left_semi")
+    rank = F.row_number().over(Window.partitionBy("path").orderBy("row_idx"))
+    cut = samples.join(room.where("_n > _room").drop("_n"), "path").withColumn("_rank", rank)
+    return whole.unionByName(cut.where("_rank <= _room").drop("_rank", "_room").select(*whole.columns))
 
 
 def cap_per_label_spread(samples: DataFrame, cap: int = LABEL_CAP, label: str = "label") -> DataFrame:

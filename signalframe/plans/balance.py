@@ -16,10 +16,16 @@ from signalframe.plans.ingest import CURRENT_FILES_SQL
 from signalframe.sources import tables
 
 
-def labelled_samples(spark: SparkSession, data_dir: str, splits=tables.SPLITS) -> DataFrame:
-    """Samples of the given splits with ``label``, ``valid_class`` and ``valid_rank``."""
-    parsed = ing.parse_recordings(tables.current_files(spark, data_dir, splits))
-    return ing.with_label(ing.explode_samples(parsed, with_rank=True))
+def labelled_samples(
+    spark: SparkSession, data_dir: str, splits=tables.SPLITS, columns: tuple[str, ...] = ("path", "split", "row_idx", "age")
+) -> DataFrame:
+    """Samples of the given splits with ``label`` and ``valid_class``, written as a table.
+
+    Balancing and fitting read samples several times; the table keeps them from
+    parsing the texts again. ``columns`` are those of the samples that it holds.
+    """
+    samples = ing.ingest(tables.current_files(spark, data_dir, splits)).select(*columns)
+    return ing.with_label(workspace.write_table(samples, workspace.run_folder(spark, "labelled_samples")))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,13 +52,8 @@ def write_samples(spark: SparkSession, data_dir: str, file_cap: int | None = tx.
 
 
 def write_file_samples(spark: SparkSession, files: DataFrame, file_cap: int | None = tx.FILE_CAP, name: str = "samples") -> DataFrame:
-    """Ingest current ``files`` and write the samples table partitioned by split.
-
-    The table keeps ``valid_rank`` (position among the file's valid lines)
-    for the exact per-label cap.
-    """
-    parsed = ing.parse_recordings(files, file_cap)
-    samples = ing.explode_samples(parsed, with_rank=True)
+    """Ingest current ``files`` and write the samples table partitioned by split."""
+    samples = ing.ingest(files, file_cap)
     return workspace.write_table(samples, workspace.run_folder(spark, name), ("split",))
 
 

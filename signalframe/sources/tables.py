@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from signalframe import workspace
+
 FILE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -33,24 +35,31 @@ FEED_SCHEMA = T.StructType(
 
 SPLITS = ("train", "eval")
 
+#: Superseded deliveries whose positions every task may hold, about 100 bytes each.
+MOST_SUPERSEDED = 2_000_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_deliveries(spark: SparkSession, data_dir: str, splits: tuple[str, ...] = SPLITS) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, data_dir: str, splits: tuple[str, ...] = SPLITS, positions: bool = False
+) -> DataFrame:
     """All file deliveries of the given splits, with a ``split`` column.
 
     Each split is its own table (``train_files``, ``eval_files``); a query that
-    needs one split never scans the other.
+    needs one split never scans the other. With ``positions``, ``_file`` and
+    ``_row`` tell where a delivery is stored.
     """
+    place = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")] if positions else []
     # ``path`` is never null; stating it keeps every branch of a plan that
     # joins on path identical, so the shuffle below is planned once and reused.
     parts = [
         spark.read.schema(FILE_SCHEMA)
         .parquet(table_path(data_dir, f"{s}_files"))
         .where(F.col("path").isNotNull())
-        .select(F.lit(s).alias("split"), "path", "modified_at", "content")
+        .select(F.lit(s).alias("split"), "path", "modified_at", "content", *place)
         for s in splits
     ]
     out = parts[0]
@@ -75,8 +84,24 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
 
 
 def current_files(spark: SparkSession, data_dir: str, splits: tuple[str, ...] = SPLITS) -> DataFrame:
-    """The latest version of every path of the given splits."""
-    return latest_versions(read_deliveries(spark, data_dir, splits))
+    """The latest version of every path of the given splits.
+
+    The version is chosen by keys alone. A scan of paths, times and positions
+    finds the superseded deliveries, which are few; the texts are then read where
+    they are stored, without those, and pass through no shuffle. Only where the
+    superseded ones are too many to hold in every task are versions chosen by
+    shuffling whole deliveries. A table stored in fewer pieces than there are
+    cores is dealt out to all of them.
+    """
+    deliveries = read_deliveries(spark, data_dir, splits, positions=True)
+    newest_first = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), "_file", "_row")
+    keys = deliveries.select("path", "_file", "_row", F.row_number().over(newest_first).alias("_rank"))
+    superseded = workspace.reliable_checkpoint(keys.where("_rank > 1").drop("_rank"))
+    if superseded.count() > MOST_SUPERSEDED:
+        return latest_versions(read_deliveries(spark, data_dir, splits))
+    current = deliveries.join(F.broadcast(superseded), ["path", "_file", "_row"], "left_anti").drop("_file", "_row")
+    cores = spark.sparkContext.defaultParallelism
+    return current if current.rdd.getNumPartitions() >= cores else current.repartition(cores)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,9 +87,6 @@ def test_small_caps_match_window(spark, sf001):
         ref2 = s.withColumn("rn", F.row_number().over(w2)).where(F.col("rn") <= cap).select("path", "row_idx")
         got2 = smp.cap_per_label_spread(s, cap).select("path", "row_idx")
         assert sorted(got2.collect()) == sorted(ref2.collect())
-        # The computed in-file rank gives the same rows as the ingest rank.
-        got3 = smp.cap_per_label(s.drop("valid_rank"), cap, rank=None).select("path", "row_idx")
-        assert sorted(got3.collect()) == sorted(ref.collect())
 
 
 def test_quantiles_within_rank_bound(spark, sf001):

@@ -79,8 +79,8 @@ def test_rejects(spark):
 def test_rank_counts_valid_lines_only(spark):
     body = "\n".join([ROW, "x", ROW, ROW])
     parsed = ing.parse_recordings(_files(spark, [("a", "# Age = 40\nh\nc\n" + body)]))
-    s = sorted(ing.explode_samples(parsed, with_rank=True).collect(), key=lambda r: r.row_idx)
-    assert [(r.row_idx, r.valid_rank) for r in s] == [(0, 0), (2, 1), (3, 2)]
+    s = sorted(ing.explode_samples(parsed).collect(), key=lambda r: r.row_idx)
+    assert [r.row_idx for r in s] == [0, 2, 3]
 
 
 def test_folder_reader_round_trip(spark):
