@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe import workspace
-from signalframe.llm.ngram_join import ngram_components
+from signalframe.llm.ngram_join import MOST_HELD, ngram_components
 from signalframe.llm.shingles import windows, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -91,9 +91,9 @@ def apply_line_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", s
 
     ``base_failed``: fewer than 50 words, or over half of them in 3-word
     windows that the text repeats. Other documents are kept unless removing
-    boilerplate lines depletes them. Exact and near copies of a text count as
-    one document when lines are counted, as they are for deduplication to deal
-    with. Rows without a site form a site of their own; a null or empty text
+    boilerplate lines depletes them. Exact copies of a text, and near copies among
+    the documents at risk, count as one document when lines are counted, as they
+    are for deduplication to deal with. Rows without a site form a site of their own; a null or empty text
     has no words and fails. ``key`` must be unique and not null.
     """
     counted = workspace.reliable_checkpoint(count_texts(docs, key, text, site))
@@ -109,15 +109,26 @@ def apply_line_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", s
         counts = rows.groupBy("_site", "_line").agg(F.count_distinct(document).alias("_n")).where(F.col("_n") > LINE_DOCUMENTS)
         return counts.join(limits, "_site").where(F.col("_n") > F.col("_limit")).select("_site", "_line")
 
-    # Near copies can only lower a count, so only the documents with lines that are frequent without them are grouped.
-    suspected = workspace.reliable_checkpoint(lines.join(frequent(lines, "_copy"), ["_site", "_line"]).drop("_copy"))
-    if not suspected.isEmpty():
-        texts = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text")).join(suspected, "_id", "left_semi")
-        groups = ngram_components(texts, COPY_NGRAM, COPY_PERCENT, "_id", "_text").select("_id", "component_id")
-        suspected = workspace.reliable_checkpoint(suspected.join(groups, "_id"))
-        suspected = suspected.join(frequent(suspected, "component_id"), ["_site", "_line"])
-    removed = suspected.groupBy("_id").agg(F.sum("_size").alias("_removed"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    suspected = workspace.reliable_checkpoint(lines.join(frequent(lines, "_copy"), ["_site", "_line"]))
+    removed = suspected.groupBy("_id").agg(F.sum("_size").alias("_removed"))
+    # Near copies can only lower a count, and only what becomes of depleted documents depends on it. Copies of these
+    # are depleted too, as they have the same lines, so only depleted documents are grouped.
+    depleted = workspace.reliable_checkpoint(
+        counted.where(~failed).join(removed, "_id").where(F.col("n_words") - F.col("_removed") < MIN_SHARE_LEFT * F.col("n_words")).select("_id")
+    )
+    n_depleted = depleted.count()
+    if n_depleted:
+        held = F.broadcast(depleted) if n_depleted <= MOST_HELD else depleted
+        texts = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text")).join(held, "_id", "left_semi")
+        texts = workspace.write_table(texts, f"{workspace.run_folder(docs.sparkSession, 'line-rules')}/depleted")
+        groups = workspace.reliable_checkpoint(ngram_components(texts, COPY_NGRAM, COPY_PERCENT, "_id", "_text").select("_id", "component_id"))
+        theirs = suspected.join(groups, "_id")
+        # A group counts as one document, any other document as its text.
+        document = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("_copy")).alias("_copy"))
+        again = suspected.join(theirs.select("_site", "_line").distinct(), ["_site", "_line"]).join(groups, "_id", "left")
+        still = theirs.join(frequent(again.withColumn("_document", document), "_document"), ["_site", "_line"])
+        removed = removed.join(groups, "_id", "left_anti").unionByName(still.groupBy("_id").agg(F.sum("_size").alias("_removed")))
     left = F.col("n_words") - F.coalesce(F.col("_removed"), F.lit(0))
     return counted.join(removed, "_id", "left").select(
         F.col("_id").alias(key), *COUNTS, failed.alias("base_failed"), left.alias("n_words_left"),
