@@ -40,9 +40,16 @@ BLOCK_NGRAMS = 4_000_000
 #: Growth of set sizes from one size class to the next.
 CLASS_GROWTH = 1.35
 
-#: Documents whose n-grams are counted to find common ones, and how many different ones must hold such an n-gram.
-SAMPLED_DOCUMENTS = 5_000
+#: A set may have more empty sections than expected, by so many standard errors, before it is dealt out again.
+STANDARD_ERRORS = 4.0
+ATTEMPTS = 6
+
+#: Different documents that must hold an n-gram for it to be common, and how many such n-grams every task knows.
 COMMON_IN = 4
+MOST_COMMON = 1_000_000
+
+#: Ids that every task may hold, about 100 bytes each, to pick texts where they are stored.
+MOST_HELD = 1_000_000
 
 ROWS = "bucket int, a long, b long, n long, low long, high long, data binary"
 
@@ -62,11 +69,18 @@ def _size_class(number: int, percent: int) -> tuple[int, int, np.ndarray | None,
     differ = 2 * high * (100 - percent) // (100 + percent)
     if not differ:
         return low, high, None, 0
-    empty = (differ + 1) * math.exp(-low / (differ + 1))
-    allowed = math.ceil(1.5 * empty + 5 * math.sqrt(empty)) + 1
+    allowed, surest = 0, -math.inf
+    for more in range(2 * differ + 6):
+        # Empty parts to expect in the smallest sets that meet in this class.
+        parts = differ + 1 + more
+        empty = parts * math.exp(-percent * low / 100 / parts)
+        sure = (more + 0.5 - empty) / math.sqrt(empty + 0.05)
+        if sure > surest:
+            allowed, surest = more, sure
+        if sure > STANDARD_ERRORS:
+            break
     parts = differ + 1 + allowed
-    borders = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
-    return low, high, borders, allowed
+    return low, high, np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64), allowed
 
 
 def signatures(grams: np.ndarray, percent: int, common: np.ndarray | None = None) -> np.ndarray:
@@ -74,30 +88,36 @@ def signatures(grams: np.ndarray, percent: int, common: np.ndarray | None = None
 
     The n-grams in ``common`` (sorted) are left out of the parts. As they are
     left out of every set, no two sets differ in more n-grams for it, while
-    documents that only share a common line no longer agree. Empty parts say nothing and are left out, as the number of parts allows
-    for some; a set with more empty parts keeps them.
+    documents that only share a common line no longer agree. Empty parts say
+    nothing and are left out, as the number of parts allows for some. A set with
+    more of them is dealt out again, with its common n-grams and in another order,
+    where it meets the others like it.
     """
     n = len(grams)
     number = 0
     while n and _size_class(number, percent)[1] < n:
         number += 1
-    out = []
+    rare = grams
     if common is not None and len(common) and n:
         at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-        grams = grams[common[at] != grams]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * MIX)])
+        rare = grams[common[at] != grams]
+    out = []
     for c in (number, number + 1):
         low, _, borders, allowed = _size_class(c, percent)
         if not n or 100 * n < percent * low or borders is None:
             continue
-        edges = np.concatenate([[0], np.searchsorted(grams, borders), [len(grams)]])
-        parts = np.arange(len(edges) - 1, dtype=np.uint64)
-        keep = edges[1:] > edges[:-1]
-        if len(keep) - np.count_nonzero(keep) > allowed:
-            keep[:] = True
-        value = (sums[edges[1:]] - sums[edges[:-1]])[keep] ^ ((parts[keep] + np.uint64(c << 40)) * MIX)
-        value *= MIX
-        out.append(value ^ (value >> np.uint64(31)))
+        for attempt in range(ATTEMPTS):
+            chosen = np.sort((grams ^ np.uint64(attempt)) * MIX) if attempt else rare
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((chosen ^ (chosen >> np.uint64(29))) * MIX)])
+            edges = np.concatenate([[0], np.searchsorted(chosen, borders), [len(chosen)]])
+            places = np.arange(len(edges) - 1, dtype=np.uint64) + np.uint64(c << 40 | attempt << 36)
+            value = ((sums[edges[1:]] - sums[edges[:-1]]) ^ (places * MIX)) * MIX
+            value ^= value >> np.uint64(31)
+            full = edges[1:] > edges[:-1]
+            few_empty = len(full) - np.count_nonzero(full) <= allowed
+            out.append(value[full] if few_empty or attempt + 1 < ATTEMPTS else value)
+            if few_empty:
+                break
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -121,32 +141,45 @@ def _edges(docs: np.ndarray, order: np.ndarray, equal: np.ndarray) -> np.ndarray
     return np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
 
 
-def _common_ngrams(docs: DataFrame, n_documents: int, size: int) -> np.ndarray:
-    """Sorted hashes of n-grams that a bounded sample of documents repeats.
+def _common_ngrams(docs: DataFrame, size: int) -> np.ndarray:
+    """Sorted hashes of n-grams that different documents share, the most frequent ones, from all documents.
 
-    They only steer the search for candidates; no result depends on them.
+    They only steer the search for candidates; no result depends on them. Each
+    task passes on what several of the documents before it share, which is little.
     Documents with the same least hash are likely copies and count once.
     """
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[np.ndarray] = []
+
+        def passed_on() -> pa.RecordBatch:
+            grams = np.concatenate([*found, np.zeros(0, np.uint64)])
+            least = np.repeat(np.array([x[0] for x in found], dtype=np.uint64), [len(x) for x in found])
+            order = np.lexsort((least, grams))
+            grams, least = grams[order], least[order]
+            once = np.append(True, (grams[1:] != grams[:-1]) | (least[1:] != least[:-1]))[: len(grams)]
+            grams, counts = np.unique(grams[once], return_counts=True)
+            several = counts > 1
+            return pa.RecordBatch.from_arrays([pa.array(grams[several].astype(np.int64)), pa.array(counts[several])], ["gram", "n"])
+
         for batch in batches:
-            for text in batch.column(1).to_pylist():
-                found = ngram_set(text, size).astype(np.int64)
-                if len(found):
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), found.min()))], ["gram", "least"])
-
-    share = min(1.0, SAMPLED_DOCUMENTS / max(1, n_documents))
-    sample = docs.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000)
-    counted = sample.mapInArrow(grams, "gram long, least long").groupBy("gram").agg(F.count_distinct("least").alias("n"))
-    found = counted.where(F.col("n") >= COMMON_IN).select("gram").limit(200_000).toPandas()["gram"]
+            for i in range(0, batch.num_rows, 500):
+                found += [x for x in (ngram_set(t, size) for t in batch.column(1).slice(i, 500).to_pylist()) if len(x)]
+                if sum(map(len, found)) > GATHERED:
+                    yield passed_on()
+                    found.clear()
+        yield passed_on()
+
+    counted = docs.mapInArrow(shared, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_IN)
+    found = counted.orderBy(F.desc("n"), "gram").limit(MOST_COMMON).select("gram").toPandas()["gram"]
     return np.sort(found.to_numpy(dtype=np.int64).astype(np.uint64))
 
 
 def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Slim rows of ``ROWS`` without data: a row with ``n`` per document, and edges ``a``-``b`` of candidates."""
-    text_bytes, n_documents = docs.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
     buckets = max(1, math.ceil((text_bytes or 0) / BUCKET_TEXT_BYTES))
-    common = _common_ngrams(docs, n_documents, size)
+    common = _common_ngrams(docs, size)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
@@ -285,8 +318,9 @@ def ngram_components(
             "component", F.col("node").alias("_id"), "_pivot", F.ceil(F.col("_grams") / BLOCK_NGRAMS).cast("int").alias("_blocks")
         )
     )
+    held = F.broadcast(members) if members.count() <= MOST_HELD else members
     texts = workspace.write_table(
-        docs.join(members, "_id").withColumn("block", F.pmod(F.xxhash64("_id"), "_blocks").cast("int")),
+        docs.join(held, "_id").withColumn("block", F.pmod(F.xxhash64("_id"), "_blocks").cast("int")),
         f"{workspace.run_folder(spark, 'ngram-join')}/texts",
     )
     # The pivot of a component joins each of its blocks.
