@@ -9,8 +9,8 @@ A record is framed as
     newline     1 byte
 
 Files are written by Spark's own writer, so their commit survives lost
-executors and any file system that Spark reaches will do. File names sort in
-key order, and so do the records in them. The index has one row per record
+executors and any file system that Spark reaches will do. Each file holds a range
+of keys, in order. The index has one row per record
 with its file, byte offset and length, so a shuffled read fetches single
 records.
 """
@@ -139,9 +139,13 @@ def read_records(spark: SparkSession, folder: str, index: DataFrame) -> DataFram
 
 
 def token_offsets(index: DataFrame) -> DataFrame:
-    """Add ``start``: the number of ids in all records before this one."""
-    per_file = index.groupBy("file").agg(F.sum("n_tokens").alias("_n"))
-    before = running_total(per_file, [], ["file"], "_n").select("file", "_before")
+    """Add ``start``: the number of ids in all records before this one.
+
+    Files come in the order of their keys; their names stop sorting that way
+    beyond 99,999 files.
+    """
+    per_file = index.groupBy("file").agg(F.sum("n_tokens").alias("_n"), F.min("key").alias("_first"))
+    before = running_total(per_file, [], ["_first", "file"], "_n").select("file", "_before")
     return index.join(before, "file").withColumn("start", F.col("_before") + F.col("start_in_file")).drop("_before")
 
 

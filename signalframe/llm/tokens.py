@@ -91,8 +91,9 @@ class WordEncoder:
             if b"<|" in word:
                 self.cache[word] = self._whole(word.decode())
                 continue
+            # A letter that ends in a combining mark when lower-cased, as İ does, is one piece with the punctuation.
             core = word.rstrip(TRAILING)
-            if core and core != word and b"'" not in word and (core[-1:].isalnum() or core.decode()[-1].isalpha()):
+            if core and core != word and b"'" not in word and (core[-1:].isalnum() or core.decode().lower()[-1].isalpha()):
                 cores[word] = core, word[len(core) :]
                 plain.update(cores[word])
             else:

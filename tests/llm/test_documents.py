@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from itertools import combinations
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from signalframe.llm import exact_dedup, line_rules, ngram_join, packing, pieces, quality, records
 from signalframe.llm.ngram_trie import jaccard_groups
-from signalframe.llm.tokens import tokenizer_file
+from signalframe.llm.tokens import encoder, tokenizer_file
 
 LONG = " ".join(f"word{i}" for i in range(3_000))
 TEXTS = [None, "", " \n", "one", "Two words", "a b c", "A  b\nc", LONG, LONG + " end", LONG.upper(), "é <|endoftext|> it's.", "x" * 9_000, LONG]
@@ -52,6 +53,21 @@ def test_records_hold_every_text_in_order(spark, docs, empty, tmp_path):
     assert records.read_index(spark, f"{tmp_path}/b").count() == 0
 
 
+def test_files_count_in_the_order_of_their_keys(spark):
+    """File names need not sort like the keys in them."""
+    rows = [(key, f"part-{99_998 + key}", 0, 10) for key in range(4)]
+    index = spark.createDataFrame(rows, "key long, file string, start_in_file long, n_tokens long")
+    assert [r["start"] for r in records.token_offsets(index).orderBy("key").collect()] == [0, 10, 20, 30]
+
+
+def test_words_are_encoded_as_the_library_does():
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("abİıÉß.,!'-\u0301 \n1٢Σ", k=20)) for _ in range(3_000)] + ["İ.", "x İ!"]
+    library, words = Tokenizer.from_file(tokenizer_file()), encoder(tokenizer_file())
+    got = [np.frombuffer(x, words.dtype).tolist() for x in words.encode([t.encode() for t in texts])]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_damaged_records_are_noticed():
     data = bytearray(records.frame(b"payload") + b"\n")
     data[14] ^= 1  # deliberately corrupted

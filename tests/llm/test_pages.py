@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 
-from signalframe.llm import page_text, url_templates, warc
+from signalframe.llm import html_blocks, page_text, url_templates, warc
 
 PAGE = (
     "<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><a>Menu</a></nav>"
@@ -32,6 +34,47 @@ def test_main_text(spark, pages):
     assert page_text.extract_text(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+ARTICLE = "<p>One.</p><p>Two.</p>"
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<html><head><title>T</title><body><article>{}</article>", "{}"),  # a head without an end
+        ("<div class='page has-sidebar'><article>{}</article></div>", "{}"),
+        ("<form><article>{}</article></form>", "{}"),
+        ("<article class='post comments-open'>{}</article>", "{}"),
+        ("<article><h2 id='legal-notice'>L</h2>{}<section id='related-work'><p>R</p></section></article>", "L\n\n{}\n\nR"),
+        ("<article><ul><li class='ad'>x<li>y</ul>{}</article>", "y\n\n{}"),
+        ("<article><ul><li class='ad'>x<ul><li>z</ul></ul>{}</article>", "{}"),
+        ("<div class='mainNav'>n</div>{}<div id='siteFooter'>f</div>", "{}"),
+        ("<article>{}<section id='comments'><article>c</article></section></article><aside><article>a</article></aside>", "{}"),
+    ],
+)
+def test_articles_in_valid_pages(html, text):
+    blocks = html_blocks.page_blocks(html.format(ARTICLE))
+    best = min(kind for _, kind in blocks)
+    assert "\n\n".join(t for t, kind in blocks if kind == best) == text.format("One.\n\nTwo.")
+
+
+def test_repeated_pages_are_archived_one_by_one(spark, tmp_path):
+    long = "long " * 40_000
+    rows = [(1, "http://a.org/", long), (1, "http://a.org/", long), (2, None, long), (3, None, "x")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/a")
+    got = sorted((r["page_id"], r["record_type"], r["refers_to"], len(r["payload"] or b"")) for r in warc.read_archives(spark, f"{tmp_path}/a").collect())
+    assert got == [(1, "response", None, len(long))] * 2 + [(2, "revisit", 1, 0), (3, "response", None, 1)]
+
+
+def test_archives_of_others_are_read(spark, tmp_path):
+    """A record made up for the test, named by a UUID, beside one that holds no page."""
+    block = b"HTTP/1.1 200 OK\r\n\r\nhello"
+    head = b"WARC/1.1\r\nWARC-Type: %b\r\nWARC-Record-ID: <urn:uuid:12345678-0000-4000-8000-00000000000%b>\r\nWARC-Target-URI: http://a.org/\r\nContent-Length: %d\r\n\r\n"
+    records = [head % (kind, number, len(block)) + block + b"\r\n\r\n" for kind, number in ((b"warcinfo", b"1"), (b"response", b"2"))]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (row,) = warc.read_archives(spark, str(tmp_path)).collect()
+    assert (row["record_id"][-2], row["url"], row["page_id"], bytes(row["payload"])) == ("2", "http://a.org/", None, b"hello")
+
+
 def test_archives_return_every_payload(pages, spark, tmp_path):
     warc.write_archives(pages, f"{tmp_path}/a")
     got = {r["page_id"]: r for r in warc.read_archives(spark, f"{tmp_path}/a").collect()}
