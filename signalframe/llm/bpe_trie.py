@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from signalframe.llm.tokens import WORD_NORMALIZERS, WORD_PATTERN, tokenizer_file
 
-#: Words, and verdicts on neighbouring tokens, that a Python worker keeps; beyond it they start anew.
+#: Words that a Python worker keeps before it forgets those that do not recur, and verdicts on neighbouring tokens.
 KEPT_WORDS = 300_000
 KEPT_VERDICTS = 1_000_000
 
@@ -105,7 +105,8 @@ class MergeTable:
             previous = word
             for end in range(len(last), len(word) + 1):
                 tokens = self.inner if end < len(word) else self.final
-                for at in range(max(0, end - longest), end):
+                # Only one of the tokens that end here fits what comes before it.
+                for at in range(end - 1, max(0, end - longest) - 1, -1):
                     token = tokens.get(word[at:end])
                     if token is None:
                         continue
@@ -188,8 +189,8 @@ class TrieEncoder:
         distinct = set().union(*words)
         new = distinct.difference(self.kept)
         if len(self.kept) + len(new) > KEPT_WORDS:
-            self.kept.clear()
-            new = distinct
+            # What recurs is met again in the current texts.
+            self.kept = {w: self.kept[w] for w in distinct - new}
         self._learn(new)
         return [b"".join(map(self.kept.__getitem__, found)) for found in words]
 
