@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalframe import workspace
 from signalframe.llm.exact_dedup import normalized
 from signalframe.llm.html_blocks import ARTICLE, page_blocks
 from signalframe.llm.page_text import url_host, url_path
@@ -57,8 +58,10 @@ def page_labels(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> Da
                     hashes.append(hashlib.md5(text.encode()).hexdigest())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(hashes, pa.string())], ["page_id", "hash"])
 
-    known = documents.select("doc_id", "text").join(labels.select("doc_id", "quality").where("quality is not null"), "doc_id")
-    known = known.groupBy(F.md5(normalized("text")).alias("hash")).agg(F.avg("quality").alias("good"))
+    # Texts are hashed where they are stored, so that none is shuffled.
+    hashed = documents.select("doc_id", F.md5(normalized("text")).alias("hash"))
+    known = hashed.join(labels.select("doc_id", "quality").where("quality is not null"), "doc_id")
+    known = known.groupBy("hash").agg(F.avg("quality").alias("good"))
     shown = pages.select(F.col("page_id").cast("long"), "html").mapInArrow(articles, "page_id long, hash string")
     return shown.join(known, "hash").groupBy("page_id").agg(F.avg("good").alias("good"))
 
@@ -125,4 +128,4 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str]) -> Da
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the URLs of all ``pages``; labelled ``documents`` that the pages show tell good from bad."""
     pages, documents, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("pages", "documents", "labels"))
-    return judge_urls(pages, page_labels(pages, documents, labels), RULES)
+    return judge_urls(pages, workspace.reliable_checkpoint(page_labels(pages, documents, labels)), RULES)
