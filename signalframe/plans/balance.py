@@ -16,8 +16,12 @@ from signalframe.plans.ingest import CURRENT_FILES_SQL
 from signalframe.sources import tables
 
 
+#: What balancing needs to know of a sample.
+SAMPLE_KEYS = ("path", "split", "row_idx", "age")
+
+
 def labelled_samples(
-    spark: SparkSession, data_dir: str, splits=tables.SPLITS, columns: tuple[str, ...] = ("path", "split", "row_idx", "age")
+    spark: SparkSession, data_dir: str, splits=tables.SPLITS, columns: tuple[str, ...] = ing.SAMPLE_COLUMNS
 ) -> DataFrame:
     """Samples of the given splits with ``label`` and ``valid_class``, written as a table.
 
@@ -30,7 +34,7 @@ def labelled_samples(
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training samples capped at 100,000 per label, first by path and position; written as a table."""
-    train = labelled_samples(spark, data_dir, ("train",))
+    train = labelled_samples(spark, data_dir, ("train",), SAMPLE_KEYS)
     kept = smp.cap_per_label(train, smp.LABEL_CAP).select("path", "row_idx", "label")
     return workspace.write_table(kept, workspace.run_folder(spark, "balanced_training"))
 
@@ -47,7 +51,7 @@ CLASS_BALANCE_SQL = "WITH " + CURRENT_FILES_SQL + KEPT_SQL + "SELECT path, row_i
 
 def class_balance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label: training samples, how many the cap keeps, and recordings before and after."""
-    train = labelled_samples(spark, data_dir, ("train",))
+    train = labelled_samples(spark, data_dir, ("train",), SAMPLE_KEYS)
     kept = smp.cap_per_label(train, smp.LABEL_CAP)
     before = train.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_samples"), F.count_distinct("path").alias("n_recordings")
@@ -77,7 +81,7 @@ FROM b LEFT JOIN k ON b.label = k.label"""
 
 def class_balance_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training samples capped at 100,000 per label, earliest line positions of all recordings first."""
-    train = labelled_samples(spark, data_dir, ("train",))
+    train = labelled_samples(spark, data_dir, ("train",), SAMPLE_KEYS)
     return smp.cap_per_label_spread(train, smp.LABEL_CAP).select("path", "row_idx", "label")
 
 
@@ -92,13 +96,13 @@ QUALIFY row_number() OVER (PARTITION BY label ORDER BY row_idx, path) <= 100000"
 
 def stratified_balance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded random sampling of training rows toward 100,000 per label."""
-    train = labelled_samples(spark, data_dir, ("train",))
+    train = labelled_samples(spark, data_dir, ("train",), SAMPLE_KEYS)
     return smp.stratified_sample(train, smp.LABEL_CAP, seed=42).select("path", "row_idx", "label")
 
 
 def age_class_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label among eval samples or kept training rows: counts and whether a classifier can predict it."""
-    s = labelled_samples(spark, data_dir)
+    s = labelled_samples(spark, data_dir, columns=SAMPLE_KEYS)
     kept = smp.cap_per_label(s.where(F.col("split") == "train"), smp.LABEL_CAP)
     n_eval = s.where(F.col("split") == "eval").groupBy("label").agg(F.count(F.lit(1)).alias("n_eval"))
     n_train = kept.groupBy("label").agg(F.count(F.lit(1)).alias("n_train"))
@@ -129,7 +133,7 @@ FROM e FULL JOIN t ON e.label = t.label"""
 
 def mean_predictor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constant prediction (mean kept training label) scored on every eval sample."""
-    s = labelled_samples(spark, data_dir)
+    s = labelled_samples(spark, data_dir, columns=SAMPLE_KEYS)
     kept = smp.cap_per_label(s.where(F.col("split") == "train"), smp.LABEL_CAP)
     # The fitted "model" is one number; it reaches the driver like any model.
     fitted = kept.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("m")).collect()[0]
