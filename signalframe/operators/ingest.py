@@ -34,12 +34,12 @@ SAMPLE_COLUMNS = ("path", "split", "row_idx", "age", "channels")
 ARTIFACT_UV = 500.0
 
 
-def parse_recordings(files: DataFrame, max_lines: int | None = tx.FILE_CAP) -> DataFrame:
+def parse_recordings(files: DataFrame, max_lines: int | None = tx.FILE_CAP, need_age: bool = True) -> DataFrame:
     """One row per file: header facts and its sample lines.
 
     Columns: ``path, split, modified_at, n_bytes, n_lines, n_body_lines,
     n_sample_lines, age, body``. ``body`` holds the sample lines within the
-    cap, and is empty when the age does not parse.
+    cap, and is empty when the age does not parse, unless ``need_age`` is false.
     """
     with_lines = files.select(
         "path",
@@ -58,6 +58,7 @@ def parse_recordings(files: DataFrame, max_lines: int | None = tx.FILE_CAP) -> D
         tx.header_age("lines").alias("age"),
     )
     sample = tx.sample_lines(F.col("lines"), max_lines)
+    none = F.array().cast("array<string>")
     return head.select(
         "path",
         "split",
@@ -67,7 +68,7 @@ def parse_recordings(files: DataFrame, max_lines: int | None = tx.FILE_CAP) -> D
         F.greatest(F.col("n_lines") - tx.HEADER_LINES, F.lit(0)).alias("n_body_lines"),
         F.size(sample).cast("bigint").alias("n_sample_lines"),
         "age",
-        F.when(F.col("age").isNotNull(), sample).otherwise(F.array().cast("array<string>")).alias("body"),
+        F.when(F.col("age").isNotNull() | F.lit(not need_age), F.coalesce(sample, none)).otherwise(none).alias("body"),
     )
 
 

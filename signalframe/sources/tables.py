@@ -109,6 +109,12 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "sample_feed"))
 
 
+def read_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files copied from the amplifiers after live sessions, as deliveries whose ``path`` is the recording's id."""
+    files = spark.read.parquet(table_path(data_dir, "session_files")).where(F.col("recording_id").isNotNull())
+    return files.select(F.lit("session").alias("split"), F.col("recording_id").alias("path"), "modified_at", "content")
+
+
 def read_recording_files(spark: SparkSession, path: str, split: str) -> DataFrame:
     """Deliveries from a folder (or glob) of recording text files, one row per file.
 

@@ -39,6 +39,7 @@ SCORE_SCHEMA = T.StructType(
         T.StructField("row_idx", T.LongType()),
         T.StructField("received_at", T.TimestampType()),
         T.StructField("prediction", T.DoubleType()),
+        T.StructField("scored_at", T.TimestampType()),
     ]
 )
 
@@ -67,6 +68,16 @@ def _packets(store: CommitStore, buckets: list[int] | None = None) -> DataFrame:
     return p.select(*[f.name for f in PACKET_SCHEMA.fields])
 
 
+def first_packets(store: CommitStore) -> DataFrame:
+    """The first copy of every committed line."""
+    return feed_reports.first_copies(_packets(store))
+
+
+def first_headers(store: CommitStore) -> DataFrame:
+    """The first copy of every recording's header line."""
+    return feed_reports.first_copies(store.read("headers", PACKET_SCHEMA, (BUCKET,)))
+
+
 def current_samples(store: CommitStore, buckets: list[int] | None = None) -> DataFrame:
     """Labelled samples from all committed packets: first copies, valid lines, known header."""
     return feed_reports.feed_samples(_packets(store, buckets))
@@ -74,7 +85,7 @@ def current_samples(store: CommitStore, buckets: list[int] | None = None) -> Dat
 
 def quarantine(store: CommitStore) -> DataFrame:
     """Sample packets (seq >= 3) whose first copy is null or not a valid line."""
-    d = feed_reports.first_copies(_packets(store))
+    d = first_packets(store)
     bad = (F.col("seq") >= 3) & ~tx.line_is_valid("line")
     return d.where(bad).select(
         "recording_id", "seq", "line", F.when(F.col("line").isNull(), "null_line").otherwise(tx.reject_reason("line")).alias("reason")
@@ -100,8 +111,11 @@ def score_new(store: CommitStore, model: PipelineModel, commit: str) -> None:
 
     Header lookups read the ``headers`` table (one row per recording and
     commit), not the packets. Only commits up to ``commit`` are read, so a
-    re-run of the batch reproduces the same rows.
+    re-run of the batch reproduces the same rows. Scores that an earlier run of
+    the batch completed stand, with the time ``scored_at`` at which they were made.
     """
+    if store.is_complete("scores", commit):
+        return
     packets = store.read("packets", PACKET_SCHEMA, (BUCKET,))
     now = packets.where(F.col("commit") == commit)
     buckets = sorted(r[0] for r in now.select("bucket").distinct().collect())
@@ -129,21 +143,36 @@ def score_new(store: CommitStore, model: PipelineModel, commit: str) -> None:
         "recording_id", (F.col("seq") - 3).alias("row_idx"), "received_at", ok.alias("_ok"), array_to_vector(channels).alias("features")
     )
     scored = model.transform(lines).withColumn("prediction", F.when(F.col("_ok"), F.col("prediction")))
+    scored = scored.withColumn("scored_at", F.current_timestamp())
     out = scored.select(*[f.name for f in SCORE_SCHEMA.fields], bucket_of().alias("bucket"))
     store.write(out, "scores", commit, ("bucket",))
 
 
 def read_scores(store: CommitStore) -> DataFrame:
-    """One row per live sample: ``recording_id, row_idx, age, prediction``.
+    """One row per live sample: ``recording_id, row_idx, age, prediction, received_at, scored_at``.
 
     The copy received first decides on a sample, and the header received
     first on its age, in whichever commits they came.
     """
-    first = F.min_by(F.struct("prediction"), "received_at").getField("prediction")
-    scores = store.read("scores", SCORE_SCHEMA, (BUCKET,)).groupBy("recording_id", "row_idx").agg(first.alias("prediction"))
-    ages = feed_reports.header_ages(feed_reports.first_copies(store.read("headers", PACKET_SCHEMA, (BUCKET,))))
+    first = F.min_by(F.struct("prediction", "received_at", "scored_at"), "received_at")
+    scores = store.read("scores", SCORE_SCHEMA, (BUCKET,)).groupBy("recording_id", "row_idx").agg(first.alias("_first"))
+    scores = scores.select("recording_id", "row_idx", "_first.*")
+    ages = feed_reports.header_ages(first_headers(store))
     return scores.where(F.col("prediction").isNotNull()).join(ages, "recording_id").select(
-        "recording_id", "row_idx", "age", "prediction"
+        "recording_id", "row_idx", "age", "prediction", "received_at", "scored_at"
+    )
+
+
+def scoring_latency(scores: DataFrame) -> DataFrame:
+    """Per recording, the delay in seconds from a sample's first arrival to its prediction."""
+    delay = feed_reports.delay_seconds("scored_at", "received_at")
+    return scores.groupBy("recording_id").agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.min("scored_at").alias("first_scored_at"),
+        F.max("scored_at").alias("last_scored_at"),
+        F.min(delay).alias("min_delay_seconds"),
+        F.avg(delay).alias("mean_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
     )
 
 
@@ -257,11 +286,19 @@ def _tree_model(spark: SparkSession, data_dir: str, run: str) -> PipelineModel:
     return PipelineModel.load(f"{run}/model")
 
 
+def _scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = workspace.run_folder(spark, "feed_stream_scoring_model")
+    return read_scores(run_feed(spark, data_dir, "feed_stream_scoring", _tree_model(spark, data_dir, run)))
+
+
 def feed_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live sample scored once by the tree age model, as samples become available."""
-    run = workspace.run_folder(spark, "feed_stream_scoring_model")
-    store = run_feed(spark, data_dir, "feed_stream_scoring", _tree_model(spark, data_dir, run))
-    return read_scores(store)
+    return _scored_feed(spark, data_dir).select("recording_id", "row_idx", "age", "prediction")
+
+
+def feed_scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per live recording, how long its samples waited for their predictions; a late header counts as waiting."""
+    return scoring_latency(_scored_feed(spark, data_dir))
 
 
 def feed_session_age_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,10 @@ class CommitStore:
             w = w.partitionBy(*partition_by)
         w.parquet(f"{self.table_path(table)}/commit={commit}")
 
+    def is_complete(self, table: str, commit: str) -> bool:
+        """Whether commit ``commit`` of ``table`` was written to its end."""
+        return _exists(self.spark, f"{self.table_path(table)}/commit={commit}/_SUCCESS")
+
     def read(self, table: str, schema: T.StructType, partition_cols: tuple[T.StructField, ...] = ()) -> DataFrame:
         """All commits of ``table`` with a ``commit`` column; empty when nothing was written.
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("train_files", "eval_files", "sample_feed")
+TABLES = ("train_files", "eval_files", "sample_feed", "session_files")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
