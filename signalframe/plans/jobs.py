@@ -117,6 +117,7 @@ def preview(pred: DataFrame, n: int = 100, seed: int = md.SEED) -> DataFrame:
 class TreeJob:
     model: PipelineModel
     predictions: DataFrame
+    train: DataFrame
 
 
 def fit_tree_job(
@@ -129,7 +130,7 @@ def fit_tree_job(
     indexer = md.fit_indexer(fit_scope(p, include_eval_in_index), md.INDEX_LIMITS["tree_regressor"], "keep")
     model = md.fit_with_stage("tree_regressor", p.train, indexer, seed, **overrides)
     pred = write_predictions(spark, score(model, p.eval, 0.0), "tree_predictions")
-    return TreeJob(model, pred)
+    return TreeJob(model, pred, p.train)
 
 
 def tree_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
