@@ -259,6 +259,30 @@ def folder_age_job(spark: SparkSession, folder: str, name: str = "tree_regressor
     return ev.metric_report(predictions, name)
 
 
+def folder_age_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """RMSE and MAE of all three age jobs on the text files ``train/*.csv`` and ``eval/*.csv`` under ``folder``.
+
+    Tables written aside: rejected files and lines, training samples whose age is no
+    class, each model's eval predictions with a preview, and the logistic coefficients.
+    """
+    files = tables.folder_files(spark, folder)
+    samples = write_file_samples(spark, files)
+    run = workspace.run_folder(spark, "folder_age_jobs")
+    workspace.write_table(ing.quarantine(ing.parse_recordings(files)), f"{run}/quarantine")
+    no_class = ing.with_label(samples.where("split = 'train'")).where("not valid_class")
+    workspace.write_table(no_class.select("path", "row_idx", "age"), f"{run}/ages_without_class")
+    tree = fit_tree_job(spark, folder, samples=samples)
+    classes = prepare(spark, folder, classes_only=True, samples=samples)
+    logistic = fit_classifier_job(spark, folder, "logistic", classes)
+    forest = fit_classifier_job(spark, folder, "forest_classifier", classes)
+    workspace.write_table(coefficient_table(spark, logistic.model), f"{run}/logistic_coefficients")
+    reports = []
+    for name, job in (("tree_regressor", tree), ("logistic", logistic), ("forest_classifier", forest)):
+        workspace.write_table(preview(job.predictions), f"{run}/{name}_preview")
+        reports.append(ev.metric_report(job.predictions, name))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
 def forest_channel_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, the split importance of the forest age job (importances sum to 1).
 

@@ -68,14 +68,14 @@ def read_deliveries(
     return out
 
 
-def latest_versions(deliveries: DataFrame) -> DataFrame:
-    """One row per path: its delivery with the latest ``modified_at``.
+def latest_versions(deliveries: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
+    """One row per path (or other ``keys``): its delivery with the latest ``modified_at``.
 
     Deliveries equal in ``(path, modified_at)`` are copies, so any one of them
     is the version. One shuffle on ``path``; the result stays partitioned by
     ``path``, which later per-file steps reuse without another exchange.
     """
-    w = Window.partitionBy("path").orderBy(F.col("modified_at").desc())
+    w = Window.partitionBy(*keys).orderBy(F.col("modified_at").desc())
     return (
         deliveries.withColumn("_version_rank", F.row_number().over(w))
         .where(F.col("_version_rank") == 1)
@@ -93,12 +93,21 @@ def current_files(spark: SparkSession, data_dir: str, splits: tuple[str, ...] =
     shuffling whole deliveries. A table stored in fewer pieces than there are
     cores is dealt out to all of them.
     """
+    return _latest_in_place(spark, data_dir, splits, ("path",))
+
+
+def all_versions(spark: SparkSession, data_dir: str, splits: tuple[str, ...] = SPLITS) -> DataFrame:
+    """Every version of every path, each once however often it was delivered, read as ``current_files`` reads."""
+    return _latest_in_place(spark, data_dir, splits, ("split", "path", "modified_at"))
+
+
+def _latest_in_place(spark: SparkSession, data_dir: str, splits: tuple[str, ...], keys: tuple[str, ...]) -> DataFrame:
     deliveries = read_deliveries(spark, data_dir, splits, positions=True)
-    newest_first = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), "_file", "_row")
+    newest_first = Window.partitionBy(*keys).orderBy(F.col("modified_at").desc(), "_file", "_row")
     keys = deliveries.select("path", "_file", "_row", F.row_number().over(newest_first).alias("_rank"))
     superseded = workspace.reliable_checkpoint(keys.where("_rank > 1").drop("_rank"))
     if superseded.count() > MOST_SUPERSEDED:
-        return latest_versions(read_deliveries(spark, data_dir, splits))
+        return latest_versions(read_deliveries(spark, data_dir, splits), keys)
     current = deliveries.join(F.broadcast(superseded), ["path", "_file", "_row"], "left_anti").drop("_file", "_row")
     cores = spark.sparkContext.defaultParallelism
     return current if current.rdd.getNumPartitions() >= cores else current.repartition(cores)
