@@ -157,6 +157,8 @@ def blended_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     table = side_by_side(final[0].unionByName(final[1]).unionByName(final[2]))
     blend = sum((F.col(m) * float(w) for m, w in zip(AGE_MODELS, weights, strict=True)), F.lit(0.0))
+    # The weights sum to 1 up to rounding, which must not carry the blend past all three estimates.
+    blend = F.least(F.greatest(blend, F.least(*AGE_MODELS)), F.greatest(*AGE_MODELS))
     run = workspace.run_folder(spark, "blended_age")
     blended = workspace.write_table(table.withColumn("estimated_age", blend), f"{run}/estimates")
     report = ev.metric_report(blended, "blend", label="age", prediction="estimated_age")
