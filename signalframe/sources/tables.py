@@ -104,8 +104,8 @@ def all_versions(spark: SparkSession, data_dir: str, splits: tuple[str, ...] = S
 def _latest_in_place(spark: SparkSession, data_dir: str, splits: tuple[str, ...], keys: tuple[str, ...]) -> DataFrame:
     deliveries = read_deliveries(spark, data_dir, splits, positions=True)
     newest_first = Window.partitionBy(*keys).orderBy(F.col("modified_at").desc(), "_file", "_row")
-    keys = deliveries.select("path", "_file", "_row", F.row_number().over(newest_first).alias("_rank"))
-    superseded = workspace.reliable_checkpoint(keys.where("_rank > 1").drop("_rank"))
+    ranked = deliveries.select("path", "_file", "_row", F.row_number().over(newest_first).alias("_rank"))
+    superseded = workspace.reliable_checkpoint(ranked.where("_rank > 1").drop("_rank"))
     if superseded.count() > MOST_SUPERSEDED:
         return latest_versions(read_deliveries(spark, data_dir, splits), keys)
     current = deliveries.join(F.broadcast(superseded), ["path", "_file", "_row"], "left_anti").drop("_file", "_row")
