@@ -26,6 +26,11 @@ def delay_seconds(received: str = "received_at", sampled: str = "sampled_at") ->
     return (F.unix_micros(F.col(received)) - F.unix_micros(F.col(sampled))) / F.lit(1_000_000.0)
 
 
+def copy_order() -> Column:
+    """Orders the copies of a line: the one received first comes first, then as ``first_copies`` says."""
+    return F.struct("received_at", F.col("line").isNull(), F.coalesce(F.col("line"), F.lit("")), "sampled_at")
+
+
 def first_copies(feed: DataFrame) -> DataFrame:
     """One row per ``(recording_id, seq)``: its copy with the earliest ``received_at``.
 
@@ -34,10 +39,7 @@ def first_copies(feed: DataFrame) -> DataFrame:
     sample time, so the choice is deterministic. The grouping combines
     map-side, so repeats collapse before the shuffle.
     """
-    order = F.struct(
-        "received_at", F.col("line").isNull(), F.coalesce(F.col("line"), F.lit("")), "sampled_at"
-    )
-    first = F.min_by(F.struct("sampled_at", "line"), order)
+    first = F.min_by(F.struct("sampled_at", "line"), copy_order())
     return feed.groupBy("recording_id", "seq").agg(
         first.alias("_first"),
         F.min("received_at").alias("first_received_at"),

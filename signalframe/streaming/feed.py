@@ -1,21 +1,25 @@
 """Continuous ingest and scoring of the live sample feed.
 
-The feed is read as a file stream with a declared schema. Each micro-batch
-collapses its own repeats to first copies and writes them as one commit of
-the ``packets`` table (idempotent, see ``store``), and its header packets
-(seq 0) as one commit of the small ``headers`` table. The samples table is the
-first copy of each ``(recording_id, seq)`` over all commits, joined with its
-recording's header age: a sample whose header has not arrived yet is held
-back simply by having no age, and appears once the header lands, however
-late. Scoring micro-batches score the samples that became available in their
-commit, and again a sample whose earlier copy comes late (see ``score_new``).
-
-The windowed means with a watermark use Structured Streaming's own
-aggregation state, keyed by recording and minute.
+The feed is read as a file stream with a declared schema. Streaming state keeps
+the first copy of every line, so a batch passes on only lines not seen before,
+and lines whose new copy was received earlier than the known one. What a batch
+costs depends on its own packets, not on the length of the feed. Each batch is
+one commit (idempotent, see ``store``) of these tables:
+
+* ``packets``: the lines passed on; ``replaced`` names those that had a later copy before;
+* ``headers``: header lines (seq 0);
+* ``samples``: parsed sample lines. Those of a recording without a usable header
+  wait in ``held`` and are released by the batch that brings the header;
+* ``quarantine``: null and invalid sample lines with the reason;
+* ``scores``: predictions of the batch's samples, given a model.
+
+The windowed means with a watermark use streaming state keyed by recording and minute.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +33,30 @@ from signalframe.sources import tables
 from signalframe.streaming.store import CommitStore, land_in_order
 
 PACKET_SCHEMA = tables.FEED_SCHEMA
-#: Packets and scores are partitioned by a hash bucket of the recording, so a
-#: micro-batch reads back only the buckets of the recordings it touched.
-N_BUCKETS = 32
-BUCKET = T.StructField("bucket", T.IntegerType())
+ARRIVAL_SCHEMA = T.StructType([*PACKET_SCHEMA.fields, T.StructField("replaces", T.BooleanType())])
+#: ``arrived`` is the commit that brought the line; of two copies the one that arrived later stands.
+_ARRIVED = T.StructField("arrived", T.StringType())
+HELD_SCHEMA = T.StructType([*PACKET_SCHEMA.fields, _ARRIVED])
+REPLACED_SCHEMA = T.StructType([T.StructField("recording_id", T.StringType()), T.StructField("seq", T.LongType()), _ARRIVED])
+SAMPLE_SCHEMA = T.StructType(
+    [
+        T.StructField("recording_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("sampled_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("channels", T.ArrayType(T.DoubleType())),
+        _ARRIVED,
+    ]
+)
+REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("recording_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        _ARRIVED,
+    ]
+)
 SCORE_SCHEMA = T.StructType(
     [
         T.StructField("recording_id", T.StringType()),
@@ -40,8 +64,14 @@ SCORE_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampType()),
         T.StructField("prediction", T.DoubleType()),
         T.StructField("scored_at", T.TimestampType()),
+        _ARRIVED,
     ]
 )
+#: State grows with the feed, so it lives in RocksDB on disk, saved as changes, not in executor memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def land_feed(spark: SparkSession, data_dir: str, landing_dir: str) -> None:
@@ -49,103 +79,96 @@ def land_feed(spark: SparkSession, data_dir: str, landing_dir: str) -> None:
     land_in_order(tables.read_feed(spark, data_dir), landing_dir, "received_at", "day")
 
 
-def bucket_of(recording_id: str = "recording_id"):
-    return F.pmod(F.xxhash64(F.col(recording_id)), F.lit(N_BUCKETS)).cast("int")
-
+def new_first_copies(feed: DataFrame) -> DataFrame:
+    """Streaming: the lines whose first copy came in this batch, in ``ARRIVAL_SCHEMA``.
 
-def first_copy_packets(batch: DataFrame) -> DataFrame:
-    """The batch's first copy of each line, in the feed's own columns, with its bucket."""
-    d = feed_reports.first_copies(batch)
-    return d.select(
-        "recording_id", "seq", "sampled_at", F.col("first_received_at").alias("received_at"), "line", bucket_of().alias("bucket")
+    Copies are ordered as in ``first_copies`` of the feed reports. The batch's own time
+    tells copies of this batch from those in the state; a batch that runs again keeps it.
+    """
+    order = feed_reports.copy_order()
+    batches = feed.withColumn("_batch", F.current_timestamp())
+    first = F.min_by(F.struct("sampled_at", "received_at", "line", "_batch"), F.struct(order, "_batch"))
+    lines = batches.groupBy("recording_id", "seq").agg(
+        first.alias("_first"), F.min("_batch").alias("_oldest"), F.max("_batch").alias("_now")
+    )
+    return lines.where(F.col("_first._batch") == F.col("_now")).select(
+        "recording_id", "seq", "_first.sampled_at", "_first.received_at", "_first.line", (F.col("_oldest") < F.col("_now")).alias("replaces")
     )
-
-
-def _packets(store: CommitStore, buckets: list[int] | None = None) -> DataFrame:
-    p = store.read("packets", PACKET_SCHEMA, (BUCKET,))
-    if buckets is not None:
-        p = p.where(F.col("bucket").isin(buckets))
-    return p.select(*[f.name for f in PACKET_SCHEMA.fields])
 
 
 def first_packets(store: CommitStore) -> DataFrame:
     """The first copy of every committed line."""
-    return feed_reports.first_copies(_packets(store))
+    return feed_reports.first_copies(store.read("packets", PACKET_SCHEMA))
 
 
 def first_headers(store: CommitStore) -> DataFrame:
     """The first copy of every recording's header line."""
-    return feed_reports.first_copies(store.read("headers", PACKET_SCHEMA, (BUCKET,)))
+    return feed_reports.first_copies(store.read("headers", PACKET_SCHEMA))
 
 
-def current_samples(store: CommitStore, buckets: list[int] | None = None) -> DataFrame:
-    """Labelled samples from all committed packets: first copies, valid lines, known header."""
-    return feed_reports.feed_samples(_packets(store, buckets))
+def _standing(store: CommitStore, rows: DataFrame) -> DataFrame:
+    """``rows`` (with ``recording_id, seq, arrived``) without copies that a later commit replaced.
 
+    Replaced lines are few and in a table of their own, so ``rows`` need no shuffle as a rule.
+    """
+    last = store.read("replaced", REPLACED_SCHEMA).groupBy("recording_id", "seq").agg(F.max("arrived").alias("_last"))
+    kept = rows.join(last, ["recording_id", "seq"], "left").where(F.col("_last").isNull() | (F.col("arrived") >= F.col("_last")))
+    return kept.drop("_last")
 
-def quarantine(store: CommitStore) -> DataFrame:
-    """Sample packets (seq >= 3) whose first copy is null or not a valid line."""
-    d = first_packets(store)
-    bad = (F.col("seq") >= 3) & ~tx.line_is_valid("line")
-    return d.where(bad).select(
-        "recording_id", "seq", "line", F.when(F.col("line").isNull(), "null_line").otherwise(tx.reject_reason("line")).alias("reason")
+
+def current_samples(store: CommitStore) -> DataFrame:
+    """The labelled samples so far: ``recording_id, row_idx, sampled_at, age, channels``."""
+    rows = _standing(store, store.read("samples", SAMPLE_SCHEMA))
+    return rows.join(feed_reports.header_ages(first_headers(store)), "recording_id").select(
+        "recording_id", (F.col("seq") - tx.HEADER_LINES).alias("row_idx"), "sampled_at", "age", "channels"
     )
 
 
+def quarantine(store: CommitStore) -> DataFrame:
+    """Sample lines whose first copy is null or invalid: ``recording_id, seq, line, reason``."""
+    return _standing(store, store.read("quarantine", REJECT_SCHEMA)).select("recording_id", "seq", "line", "reason")
+
+
+def append_batch(store: CommitStore, batch: DataFrame, commit: str) -> None:
+    """Write a batch of ``new_first_copies`` as ``commit`` of every table but ``scores``.
+
+    A recording is open from the first header with a valid age on. Lines of open
+    recordings become samples at once; the others are held. Only commits up to this one
+    are read, so a batch that runs again writes the same rows.
+    """
+    store.write(batch, "packets", commit)
+    now = store.read("packets", ARRIVAL_SCHEMA).where(F.col("commit") == commit).withColumnRenamed("commit", "arrived")
+    store.write(now.where(F.col("seq") == 0).select(*PACKET_SCHEMA.names), "headers", commit)
+    store.write(now.where("replaces").select(*REPLACED_SCHEMA.names), "replaced", commit)
+
+    headers = store.read("headers", PACKET_SCHEMA).where(F.col("commit") <= commit)
+    usable = (F.col("seq") == 0) & tx.age_from_line("line").isNotNull()
+    opened = headers.where(usable).groupBy("recording_id").agg(F.min("commit").alias("_opened"))
+    lines = now.where(F.col("seq") >= tx.HEADER_LINES).select(*HELD_SCHEMA.names)
+    store.write(lines.join(opened, "recording_id", "left_anti"), "held", commit)
+    waiting = store.read("held", HELD_SCHEMA).where(F.col("commit") < commit).drop("commit")
+    released = waiting.join(opened.where(F.col("_opened") == commit), "recording_id", "left_semi")
+    ready = lines.join(opened, "recording_id", "left_semi").unionByName(released)
+    samples = ready.where(tx.line_is_valid("line")).withColumn("channels", tx.line_channels("line"))
+    store.write(samples.select(*SAMPLE_SCHEMA.names), "samples", commit)
+
+    reason = F.when(F.col("line").isNull(), "null_line").otherwise(tx.reject_reason("line"))
+    rejects = lines.where(~tx.line_is_valid("line")).withColumn("reason", reason)
+    store.write(rejects.select(*REJECT_SCHEMA.names), "quarantine", commit)
+
+
 def score_new(store: CommitStore, model: PipelineModel, commit: str) -> None:
-    """Score the samples that became available in ``commit``; write them as its ``scores``.
-
-    A sample becomes available once both its line and its recording's header
-    have arrived, so the commit adds two kinds of samples:
-
-    * lines first seen in this commit, of recordings whose header arrived in
-      an earlier commit: only this commit's packets are parsed, and the
-      earlier commits of their buckets are read for the key columns alone,
-      to drop lines seen before, unless the new copy was received earlier;
-    * every line of recordings whose header arrives in this commit: their
-      whole history is resolved, once per recording.
-
-    Each score keeps the ``received_at`` of its copy, and a copy that is not a
-    valid line has a null prediction, so that ``read_scores`` can let the
-    first copy decide. Copies received at the same instant count as repeats.
-
-    Header lookups read the ``headers`` table (one row per recording and
-    commit), not the packets. Only commits up to ``commit`` are read, so a
-    re-run of the batch reproduces the same rows. Scores that an earlier run of
-    the batch completed stand, with the time ``scored_at`` at which they were made.
+    """Score the samples of ``commit``; write them as its ``scores``.
+
+    Scores that an earlier run of the batch completed stand, with the time
+    ``scored_at`` at which they were made.
     """
     if store.is_complete("scores", commit):
         return
-    packets = store.read("packets", PACKET_SCHEMA, (BUCKET,))
-    now = packets.where(F.col("commit") == commit)
-    buckets = sorted(r[0] for r in now.select("bucket").distinct().collect())
-    packets = packets.where(F.col("bucket").isin(buckets) & (F.col("commit") <= commit))
-    headers = store.read("headers", PACKET_SCHEMA, (BUCKET,)).where(
-        F.col("bucket").isin(buckets) & (F.col("commit") <= commit)
-    )
-    known_before = feed_reports.header_ages(feed_reports.first_copies(headers.where(F.col("commit") < commit)))
-    known_now = feed_reports.header_ages(feed_reports.first_copies(headers))
-    arrived = known_now.join(known_before, "recording_id", "left_anti")
-    columns = ["recording_id", "seq", "received_at", "line"]
-    seen = packets.where(F.col("commit") < commit).groupBy("recording_id", "seq").agg(F.min("received_at").alias("_seen"))
-    new_lines = (
-        now.join(known_before, "recording_id", "left_semi")
-        .join(seen, ["recording_id", "seq"], "left")
-        .where(F.col("_seen").isNull() | (F.col("received_at") < F.col("_seen")))
-    )
-    history = feed_reports.first_copies(packets.join(arrived, "recording_id", "left_semi"))
-    fresh = new_lines.select(*columns).unionByName(
-        history.withColumnRenamed("first_received_at", "received_at").select(*columns)
-    )
-    ok = tx.line_is_valid("line")
-    channels = F.when(ok, tx.line_channels("line")).otherwise(F.array_repeat(F.lit(0.0), tx.N_CHANNELS))
-    lines = fresh.where(F.col("seq") >= 3).select(
-        "recording_id", (F.col("seq") - 3).alias("row_idx"), "received_at", ok.alias("_ok"), array_to_vector(channels).alias("features")
-    )
-    scored = model.transform(lines).withColumn("prediction", F.when(F.col("_ok"), F.col("prediction")))
-    scored = scored.withColumn("scored_at", F.current_timestamp())
-    out = scored.select(*[f.name for f in SCORE_SCHEMA.fields], bucket_of().alias("bucket"))
-    store.write(out, "scores", commit, ("bucket",))
+    samples = store.read("samples", SAMPLE_SCHEMA).where(F.col("commit") == commit)
+    scored = model.transform(samples.withColumn("features", array_to_vector("channels")))
+    scored = scored.withColumn("row_idx", F.col("seq") - tx.HEADER_LINES).withColumn("scored_at", F.current_timestamp())
+    store.write(scored.select(*SCORE_SCHEMA.names), "scores", commit)
 
 
 def read_scores(store: CommitStore) -> DataFrame:
@@ -154,11 +177,9 @@ def read_scores(store: CommitStore) -> DataFrame:
     The copy received first decides on a sample, and the header received
     first on its age, in whichever commits they came.
     """
-    first = F.min_by(F.struct("prediction", "received_at", "scored_at"), "received_at")
-    scores = store.read("scores", SCORE_SCHEMA, (BUCKET,)).groupBy("recording_id", "row_idx").agg(first.alias("_first"))
-    scores = scores.select("recording_id", "row_idx", "_first.*")
+    scores = store.read("scores", SCORE_SCHEMA).withColumn("seq", F.col("row_idx") + tx.HEADER_LINES)
     ages = feed_reports.header_ages(first_headers(store))
-    return scores.where(F.col("prediction").isNotNull()).join(ages, "recording_id").select(
+    return _standing(store, scores).join(ages, "recording_id").select(
         "recording_id", "row_idx", "age", "prediction", "received_at", "scored_at"
     )
 
@@ -193,18 +214,32 @@ def start_feed_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         commit = f"{batch_id:09d}"
-        store.write(first_copy_packets(batch), "packets", commit, ("bucket",))
-        written = store.read("packets", PACKET_SCHEMA, (BUCKET,)).where(F.col("commit") == commit)
-        store.write(written.where(F.col("seq") == 0).drop("commit"), "headers", commit, ("bucket",))
+        append_batch(store, batch, commit)
         if model is not None:
             score_new(store, model, commit)
 
-    return (
-        src.writeStream.foreachBatch(apply)
+    writer = (
+        new_first_copies(src)
+        .writeStream.outputMode("update")
+        .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    with _settings(spark, STATE_SETTINGS):
+        return writer.start()
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings for a query's start; the query keeps them, the session gets its own back."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def run_feed(spark: SparkSession, data_dir: str, name: str, model: PipelineModel | None = None) -> CommitStore:
@@ -217,9 +252,7 @@ def run_feed(spark: SparkSession, data_dir: str, name: str, model: PipelineModel
 
 def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's labelled samples after the whole feed has streamed in; rejects are written aside."""
-    store = run_feed(spark, data_dir, "feed_ingest_stream")
-    workspace.write_table(quarantine(store), f"{store.root}/quarantine_report")
-    return current_samples(store)
+    return current_samples(run_feed(spark, data_dir, "feed_ingest_stream"))
 
 
 def window_means(samples: DataFrame) -> DataFrame:

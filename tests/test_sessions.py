@@ -32,9 +32,7 @@ def test_newer_file_replaces_older(spark):
     store = CommitStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
     packets = [("a", 0, "# Age = 30"), ("a", 3, _line(1)), ("a", 4, None), ("a", 6, _line(4)), ("b", 3, _line(9)), ("c", 3, _line(8))]
     feed = spark.createDataFrame([(r, s, t0, t0, line) for r, s, line in packets], tables.FEED_SCHEMA)
-    written = feed_stream.first_copy_packets(feed)
-    store.write(written, "packets", "0", ("bucket",))
-    store.write(written.where("seq = 0"), "headers", "0", ("bucket",))
+    feed_stream.append_batch(store, feed.withColumn("replaces", F.lit(False)), "0")
 
     def deliver(commit, day, recording, *lines, age="n/a"):
         text = "\n".join([f"# Age = {age}", "names", "note", *lines])

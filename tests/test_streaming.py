@@ -7,6 +7,7 @@ import tempfile
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from signalframe.functions import text as tx
 from signalframe.plans import feed as feed_reports
 from signalframe.plans import ingest as ingest_plans
 from signalframe.sources import tables
@@ -69,6 +70,9 @@ def test_feed_stream_restart_and_scoring(spark, sf001, sf0001):
     feed_stream.start_feed_stream(spark, f"{run}/landing", store, f"{run}/checkpoint", model).awaitTermination()
     samples = feed_stream.current_samples(store)
     assert_same(samples, feed_reports.FEED_SAMPLES_SQL, sf001)
+    bad = feed_reports.first_copies(feed).where((F.col("seq") >= 3) & ~tx.line_is_valid("line"))
+    rejects = sorted((r.recording_id, r.seq) for r in feed_stream.quarantine(store).collect())
+    assert rejects == sorted((r.recording_id, r.seq) for r in bad.collect())
     scores = feed_stream.read_scores(store)
     n = samples.count()
     assert scores.count() == n
@@ -148,6 +152,10 @@ def test_feed_scoring_incremental_cases(spark):
     ]
     final = sorted((r.recording_id, r.row_idx) for r in feed_stream.current_samples(store).collect())
     assert final == [(g[0], g[1]) for g in got]
+    assert [(r.recording_id, r.seq, r.line) for r in feed_stream.quarantine(store).collect()] == [("a", 5, "1,2,x")]
+    # Repeats of known lines are not passed on: "a" 5 and 4, "b" 3, and the second header of "c".
+    passed = store.read("packets", feed_stream.PACKET_SCHEMA)
+    assert passed.count() == passed.select("recording_id", "seq").distinct().count() == 12
 
     # Copies received before all others arrive last: a sample of "a", a broken one, and both headers.
     spark.createDataFrame(
@@ -157,6 +165,7 @@ def test_feed_scoring_incremental_cases(spark):
     feed_stream.start_feed_stream(spark, f"{run}/landing", store, f"{run}/checkpoint", model).awaitTermination()
     batch = model.transform(feed_stream.current_samples(store).withColumn("features", array_to_vector("channels")))
     columns = ["recording_id", "row_idx", "age", "prediction"]
+    assert sorted((r.recording_id, r.seq) for r in feed_stream.quarantine(store).collect()) == [("a", 5), ("a", 6)]
     want = sorted(map(tuple, batch.select(*columns).collect()))
     assert sorted(map(tuple, feed_stream.read_scores(store).select(*columns).collect())) == want
     assert [w[:3] for w in want] == [("a", 0, 31.0), ("a", 1, 31.0), ("a", 4, 31.0), ("b", 0, 50.0), ("b", 1, 50.0), ("c", 0, 45.0)]
