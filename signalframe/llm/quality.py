@@ -19,9 +19,6 @@ from signalframe import workspace
 #: Labelled documents that the classifier is fitted on, at most.
 TRAINING_ROWS = 20_000
 
-#: Documents' worth of weight that the parent level has in a site's or section's rate.
-PRIOR_DOCUMENTS = 50.0
-
 #: Documents below this probability of being good are rejected.
 MIN_QUALITY = 0.5
 
@@ -73,6 +70,63 @@ def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def _spread(ss_between: Column, df_between: Column, ss_within: Column, df_within: Column, size: Column) -> tuple[Column, Column]:
+    """Variance within groups, and between their true means, from sums of squares and degrees of freedom.
+
+    ``size`` is how often the variance between groups counts in ``ss_between``. Unknown variances are 0.
+    """
+    within = F.greatest(F.try_divide(ss_within, df_within), F.lit(0.0))
+    between = F.try_divide(ss_between - df_between * within, size)
+    return F.coalesce(within, F.lit(0.0)), F.greatest(F.coalesce(between, F.lit(0.0)), F.lit(0.0))
+
+
+def site_priors(sections: DataFrame) -> DataFrame:
+    """One row: the corpus mean ``_all`` and the variances within and between sites, and sections of a site.
+
+    ``sections`` has one row per ``_site`` and ``_section`` with its documents' number ``_n``,
+    sum ``_good`` and sum of squares ``_squares``. The variances are those of a nested analysis of variance.
+    """
+    sites = sections.groupBy("_site").agg(
+        F.sum("_n").cast("double").alias("n"), F.sum("_good").alias("good"), F.sum("_squares").alias("squares"),
+        F.count(F.lit(1)).alias("sections"), F.sum(F.col("_good") ** 2 / F.col("_n")).alias("by_section"),
+        F.sum(F.col("_n").cast("double") ** 2).alias("section_n2"),
+    )
+    t = sites.agg(
+        F.sum("n").alias("n"), F.sum("good").alias("good"), F.sum("squares").alias("squares"),
+        F.count(F.lit(1)).alias("sites"), F.sum("sections").alias("sections"),
+        F.sum(F.col("good") ** 2 / F.col("n")).alias("by_site"), F.sum("by_section").alias("by_section"),
+        F.sum(F.col("n") ** 2).alias("site_n2"), F.sum(F.col("section_n2") / F.col("n")).alias("nested_n2"),
+    )
+    n, sites_, sections_, by_site, by_section = (F.col(c) for c in ("n", "sites", "sections", "by_site", "by_section"))
+    of_sites = _spread(by_site - F.col("good") ** 2 / n, sites_ - 1, F.col("squares") - by_site, n - sites_, n - F.col("site_n2") / n)
+    of_sections = _spread(by_section - by_site, sections_ - sites_, F.col("squares") - by_section, n - sections_, n - F.col("nested_n2"))
+    return t.select(
+        (F.col("good") / n).alias("_all"),
+        of_sites[0].alias("_site_within"), of_sites[1].alias("_site_between"),
+        of_sections[0].alias("_section_within"), of_sections[1].alias("_section_between"),
+    )
+
+
+def site_rates(scored: DataFrame, value: str) -> DataFrame:
+    """The posterior mean ``site_quality`` of ``value`` per ``_site`` and ``_section``, and the corpus mean ``_all``."""
+    sections = scored.groupBy("_site", "_section").agg(
+        F.sum(value).alias("_good"), F.count(F.lit(1)).alias("_n"), F.sum(F.col(value) ** 2).alias("_squares")
+    )
+    sites = sections.groupBy("_site").agg(F.sum("_good").alias("_site_good"), F.sum("_n").alias("_site_n"))
+
+    def shrunk(good: str, n: str, prior: str, level: str) -> Column:
+        known = F.col(n) * F.col(f"_{level}_between")
+        weight = F.coalesce(F.try_divide(known, known + F.col(f"_{level}_within")), F.lit(0.0))
+        return F.col(prior) + weight * (F.col(good) / F.col(n) - F.col(prior))
+
+    return (
+        sections.join(sites, "_site")
+        .join(F.broadcast(site_priors(sections)))  # one row
+        .withColumn("_of_site", shrunk("_site_good", "_site_n", "_all", "site"))
+        .select("_site", "_section", "_all", shrunk("_good", "_n", "_of_site", "section").alias("site_quality"))
+    )
+
+
 def score_quality(
     docs: DataFrame, model: LogisticRegressionModel | None, key: str = "doc_id", text: str = "text",
     site: str = "source", section: str = "lang",
@@ -94,20 +148,7 @@ def score_quality(
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
         scored = model.transform(vectors).select(key, "_site", "_section", vector_to_array("probability")[1].alias("text_quality"))
     scored = workspace.reliable_checkpoint(scored)
-    total = F.sum("text_quality").alias("_good"), F.count(F.lit(1)).alias("_n")
-    sections = scored.groupBy("_site", "_section").agg(*total)
-    sites = sections.groupBy("_site").agg(F.sum("_good").alias("_site_good"), F.sum("_n").alias("_site_n"))
-    corpus = sites.agg((F.sum("_site_good") / F.sum("_site_n")).alias("_all"))  # one row
-
-    def shrunk(good: str, n: str, prior: str) -> Column:
-        return (F.col(good) + PRIOR_DOCUMENTS * F.col(prior)) / (F.col(n) + PRIOR_DOCUMENTS)
-
-    rates = (
-        sections.join(sites, "_site")
-        .join(F.broadcast(corpus))
-        .withColumn("_of_site", shrunk("_site_good", "_site_n", "_all"))
-        .select("_site", "_section", "_all", shrunk("_good", "_n", "_of_site").alias("site_quality"))
-    )
+    rates = site_rates(scored, "text_quality")
     odds = _log_odds(F.col("text_quality")) + _log_odds(F.col("site_quality")) - _log_odds(F.col("_all"))
     quality = 1 / (1 + F.exp(-odds))
     return scored.join(rates, ["_site", "_section"]).select(

@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from signalframe.llm import exact_dedup, line_rules, ngram_join, packing, pieces, quality, records
@@ -164,6 +165,31 @@ def test_line_rules_count_near_copies_once(spark):
     assert not any(got[100 + i]["kept"] for i in range(20))
 
 
+def test_site_priors_are_those_of_made_up_sites(spark):
+    """Sites and sections drawn with known variances: both are found again, and rates shrink by them."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for site in range(400):
+        level = 0.5 + rng.normal(0, 0.10)
+        for section in range(5):
+            mean = level + rng.normal(0, 0.05)
+            rows += [(f"s{site}", str(section), float(v)) for v in mean + rng.normal(0, 0.2, rng.integers(1, 40))]
+    scored = spark.createDataFrame(rows, "_site string, _section string, value double")
+    sections = scored.groupBy("_site", "_section").agg(
+        F.sum("value").alias("_good"), F.count("*").alias("_n"), F.sum(F.col("value") ** 2).alias("_squares")
+    )
+    prior = quality.site_priors(sections).first()
+    assert abs(prior["_section_within"] ** 0.5 - 0.2) < 0.005
+    assert abs(prior["_section_between"] ** 0.5 - 0.05) < 0.01
+    assert abs(prior["_site_between"] ** 0.5 - 0.10) < 0.015
+    # A single document moves its site less than many do; equal sites keep the corpus mean.
+    few = [("big", "a", 0.9)] * 50 + [("big", "a", 0.7)] * 50 + [("one", "a", 0.8)] + [("low", "a", 0.1), ("low", "a", 0.3)] * 50
+    rates = {r["_site"]: r for r in quality.site_rates(spark.createDataFrame(few, scored.schema), "value").collect()}
+    assert rates["low"].site_quality < rates["one"]["_all"] < rates["one"].site_quality < rates["big"].site_quality
+    same = spark.createDataFrame([(s, "a", v) for s in "xyz" for v in (0.2, 0.6)], scored.schema)
+    assert all(abs(r.site_quality - 0.4) < 1e-12 for r in quality.site_rates(same, "value").collect())
+
+
 def test_quality_on_held_out_documents(spark, docs, empty, sf001):
     table, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     known = table.join(labels, "doc_id")
