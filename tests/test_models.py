@@ -37,7 +37,7 @@ def prepared(spark):
     from signalframe.operators import ingest as ing
 
     df = ing.with_label(_planted(spark))
-    train = smp.stage_training(md.with_features(smp.cap_per_label(df.where("split = 'train'"), 50, rank=None)))
+    train = smp.stage_training(md.with_features(smp.cap_per_label(df.where("split = 'train'"), 50)))
     holdout = md.with_features(df.where("split = 'eval'"))
     return jobs.Prepared(df, train, holdout)
 
@@ -122,3 +122,18 @@ def test_coefficient_table_shape(spark, prepared):
     n_classes = int(p.train.agg(F.max("label")).first()[0]) + 1
     assert coef.count() == n_classes * 25
     assert coef.where(F.isnan("coefficient")).count() == 0
+
+
+def test_deep_tree_rows_stay_in_few_partitions(spark, prepared, monkeypatch):
+    monkeypatch.setattr(smp, "ROWS_PER_PARTITION", 10)
+    job = jobs.fit_tree_job(spark, "", samples=prepared.samples.select("path", "split", "row_idx", "age", "channels"))
+    assert job.train.count() == prepared.samples.where("split = 'train'").count()
+    assert job.train.rdd.getNumPartitions() == jobs.TREE_PARTITIONS
+
+
+def test_cached_node_ids_leave_the_tree_as_it_is(prepared):
+    assert md.estimator("tree_regressor").getCacheNodeIds()
+    trees = [md.fit_with_stage("tree_regressor", prepared.train, None, cacheNodeIds=c).stages[-1] for c in (True, False)]
+    cached, plain = (t.toDebugString.split("\n", 1)[1] for t in trees)
+    assert trees[0].numNodes > 3
+    assert cached == plain
