@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -169,3 +170,18 @@ def test_feed_scoring_incremental_cases(spark):
     want = sorted(map(tuple, batch.select(*columns).collect()))
     assert sorted(map(tuple, feed_stream.read_scores(store).select(*columns).collect())) == want
     assert [w[:3] for w in want] == [("a", 0, 31.0), ("a", 1, 31.0), ("a", 4, 31.0), ("b", 0, 50.0), ("b", 1, 50.0), ("c", 0, 45.0)]
+
+
+def test_batches_do_not_follow_the_number_of_files(spark, sf0001):
+    """Many small files that landed together are one batch, for deliveries and for the feed."""
+    run = _scratch()
+    deliveries = spark.read.schema(tables.FILE_SCHEMA).parquet(tables.table_path(sf0001, "train_files"))
+    packets = tables.read_feed(spark, sf0001)
+    deliveries.repartition(12).write.parquet(f"{run}/landing/train/chunk-0")
+    packets.repartition(12).write.parquet(f"{run}/feed/chunk-0")
+    files, feed = CommitStore(spark, f"{run}/files-store"), CommitStore(spark, f"{run}/feed-store")
+    file_stream.ingest_stream(spark, f"{run}/landing", files, f"{run}/checkpoints", ("train",))
+    feed_stream.start_feed_stream(spark, f"{run}/feed", feed, f"{run}/feed-checkpoint").awaitTermination()
+    assert file_stream.current_samples(files).count() > 0
+    for store, table in ((files, "versions"), (feed, "packets")):
+        assert len(list(Path(store.table_path(table)).glob("commit=*"))) == 1
