@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
 
@@ -109,3 +110,21 @@ def test_very_long_runs_of_lines_and_fields(spark):
     rows = df.select(tx.text_lines("content").alias("lines"), tx.line_is_valid("line").alias("valid")).collect()
     assert [r["lines"] for r in rows] == [["a", "b"], []]
     assert [r["valid"] for r in rows] == [True, False]
+
+
+def test_only_the_end_of_a_text_meets_patterns(spark):
+    """Made-up texts: line ends in every order give the lines that the rules name, without a pattern tried on each character."""
+    endings = ["".join(e) for k in range(5) for e in itertools.product("\r\n", repeat=k)]
+    texts = [mark + body + end for mark in ("", tx.BOM) for body in ("", "a", "a\r\nb", "a\n\nb") for end in endings]
+
+    def expected(text):
+        lines = [line.removesuffix("\r") for line in text.removeprefix(tx.BOM).split("\n")]
+        while lines and not lines[-1]:
+            lines.pop()
+        return lines
+
+    df = spark.createDataFrame([(t,) for t in texts], "content string").select("content", tx.text_lines("content").alias("lines"))
+    assert {r.content: r.lines for r in df.collect()} == {t: expected(t) for t in texts}
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace(content" not in plan
+    assert "\\r?\\n" not in plan
