@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from signalframe.operators import evaluation as ev
 from signalframe.operators import models as md
 from signalframe.operators import sampling as smp
+from signalframe.operators import trees
 from signalframe.plans import jobs
 
 
@@ -137,3 +138,25 @@ def test_cached_node_ids_leave_the_tree_as_it_is(prepared):
     cached, plain = (t.toDebugString.split("\n", 1)[1] for t in trees)
     assert trees[0].numNodes > 3
     assert cached == plain
+
+
+def test_deep_tree_grown_in_parts_is_the_same_tree(spark, monkeypatch):
+    """Channels of a few values leave no choice of bins, so both ways must give the same predictions."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(6000):
+        ch = [float(rng.randint(0, 29 if j % 2 else 6)) for j in range(24)]
+        age = 20 + ch[1] + 2 * (int(ch[2]) * 3 % 7) + ch[3] * (ch[4] == 2) + rng.gauss(0, 3)
+        rows.append((f"S{i % 40}", "eval" if i % 5 == 0 else "train", i, age, ch))
+    samples = spark.createDataFrame(rows, "path string, split string, row_idx int, age double, channels array<double>")
+    whole = jobs.fit_tree_job(spark, "", samples=samples)
+    monkeypatch.setattr(jobs, "WHOLE_TREE_ROWS", 0)
+    monkeypatch.setattr(trees, "TOP_LEVELS", 3)
+    parts = jobs.fit_tree_job(spark, "", samples=samples)
+    tree = parts.model.stages[-1]
+    assert tree.depth > 3 and tree.getMaxDepth() == 30
+    assert tree.numNodes == whole.model.stages[-1].numNodes
+    key = ["path", "row_idx"]
+    both = whole.predictions.join(parts.predictions.select(*key, F.col("prediction").alias("other")), key)
+    assert both.count() == whole.predictions.count()
+    assert both.where("abs(prediction - other) > 1e-9").count() == 0
