@@ -103,6 +103,24 @@ def test_folder_reader_round_trip(spark):
     ]
 
 
+def test_folders_are_listed_without_a_job_per_file(spark, tmp_path):
+    """Folders of 40 files each, more than Spark looks up on its own when a pattern names them; others are ignored."""
+    for split in tables.SPLITS:
+        (tmp_path / split).mkdir()
+        for i in range(40):
+            (tmp_path / split / f"S{i:08d}_R01.csv").write_text(f"# Age = 30\nh\nc\n{ROW}\n")
+        (tmp_path / split / "notes.txt").write_text("not a recording")
+    spark.sparkContext.setJobGroup("folder listing", "folder listing")
+    try:
+        files = tables.folder_files(spark, str(tmp_path))
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("folder listing")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert list(jobs) == []
+    paths = [r.path for r in files.select("path").collect()]
+    assert sorted(paths) == sorted(f"{s}/S{i:08d}_R01.csv" for s in tables.SPLITS for i in range(40))
+
+
 def test_very_long_runs_of_lines_and_fields(spark):
     """Made-up texts: many empty lines at the end, and a line of many fields."""
     wide = ",".join(["1.5"] * 10_000)
