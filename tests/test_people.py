@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from signalframe.plans import electrodes, people
+from signalframe.plans import electrodes, jobs, people
 
 
 def test_subjects_stay_whole(spark):
@@ -98,3 +98,11 @@ def test_jobs_on_delivered_files(spark, sf0001):
     gaps = people.age_gap_report(spark, sf0001).collect()
     assert gaps and all(r.gap == r.estimated_age - r.usual_estimate for r in gaps)
     assert len(people.best_model_check(spark, sf0001).collect()) == 3
+
+
+def test_classifiers_share_one_balanced_training_set(spark, sf0001, monkeypatch):
+    made = []
+    prepare = jobs.prepare
+    monkeypatch.setattr(jobs, "prepare", lambda *a, **k: made.append(k.get("classes_only", False)) or prepare(*a, **k))
+    checks = people.best_model_check(spark, sf0001).collect()
+    assert len(checks) == 3 and sorted(made) == [False, True]
