@@ -62,7 +62,10 @@ def fit_classifier(labelled: DataFrame, text: str = "text", label: str = "qualit
     draw = F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share * 1_000_000
     sample = rows.where(draw).limit(TRAINING_ROWS).select("label", *text_features(text))
     staged = workspace.reliable_checkpoint(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample))
-    return LogisticRegression(maxIter=50, regParam=1e-4).fit(staged.select("label", "features"))
+    # A fitted model of two classes refers to the session, which tasks cannot take once it has observed a metric; a loaded one does not.
+    path = workspace.run_folder(labelled.sparkSession, "quality_model")
+    LogisticRegression(maxIter=50, regParam=1e-4).fit(staged.select("label", "features")).write().save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def _log_odds(p: Column) -> Column:

@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -203,6 +204,15 @@ def test_quality_on_held_out_documents(spark, docs, empty, sf001):
     assert quality.score_quality(empty, None).count() == 0
 
 
+def test_quality_in_a_session_that_observed_a_metric(spark, docs, sf001):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    table, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    model = quality.fit_classifier(table.join(labels, "doc_id"))
+    assert quality.score_quality(docs, model).count() == len(TEXTS)
+
+
 def test_pieces_are_the_models_own():
     model = pieces.piece_model(pieces.model_file())
     for text in ("the cat sat", " the  cat\nsat ", "\n\n a", "don't  stop... 1234\t字é", LONG):
